@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-WIDE = "decimal(38,6)"
+WIDE = "decimal(26,6)"
 RESULT = "decimal(38,2)"
 
 
@@ -32,23 +32,28 @@ def _floor_div(a: Column, b: Column) -> Column:
     return (a - a % b) / b
 
 
-def ratio(num: Column, den: Column, places: int = 2) -> Column:
+def ratio(num: Column, den: Column, places: int = 2, in_scale: int = 6) -> Column:
     """``num / den`` rounded half away from zero to ``places`` places.
 
-    Inputs are integers or decimals with at most six fractional digits. The
-    result is ``decimal(38, places)``; it is NULL when ``den`` is 0 or NULL.
+    Inputs are integers or decimals with at most ``in_scale`` fractional
+    digits and 20 integer digits. The result is ``decimal(38, places)``; it
+    is NULL when ``den`` is 0 or NULL.
     """
-    n = num.cast(WIDE)
-    d = den.cast(WIDE)
-    scale = F.lit(10 ** places).cast(WIDE)
-    q = _floor_div(F.lit(2).cast(WIDE) * scale * F.abs(n) + F.abs(d), F.lit(2).cast(WIDE) * F.abs(d))
+    # Narrow enough that products stay under 38 digits, so Spark keeps every
+    # fractional digit instead of cutting the scale back to six.
+    wide = f"decimal({20 + in_scale},{in_scale})"
+    n = num.cast(wide)
+    d = den.cast(wide)
+    twice_scale = F.lit(2 * 10 ** places).cast("decimal(8,0)")
+    q = _floor_div(twice_scale * F.abs(n) + F.abs(d), F.lit(2).cast("decimal(1,0)") * F.abs(d))
     signed = F.when((n < 0) != (d < 0), -q).otherwise(q)
-    return F.when(d != 0, (signed / scale).cast(f"decimal(38,{places})"))
+    return F.when(d != 0, (signed / F.lit(10 ** places).cast("decimal(8,0)"))
+                  .cast(f"decimal(38,{places})"))
 
 
 def percent(part: Column, whole: Column, places: int = 2) -> Column:
     """``100 * part / whole`` rounded half away from zero; NULL when ``whole`` is 0."""
-    return ratio(part.cast(WIDE) * F.lit(100).cast(WIDE), whole, places)
+    return ratio(part.cast(WIDE) * F.lit(100).cast("decimal(3,0)"), whole, places)
 
 
 def mean2(col: Column | str) -> Column:
