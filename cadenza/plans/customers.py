@@ -363,3 +363,36 @@ SELECT customer_id, genre_id, genre_name, revenue,
        {percent_sql("revenue", "all_revenue")} AS share_percent
 FROM ranked WHERE rn = 1
 """
+
+
+_DAY_MICROS = 86_400_000_000
+
+
+def purchase_gaps(spark: SparkSession, source: str | Store) -> DataFrame:
+    """Per customer with at least two current invoices: the mean and the
+    longest time between consecutive invoices, in fractional days.
+
+    The mean telescopes to (last - first) / (invoices - 1); the longest gap
+    is found over range-partitioned, sorted invoices so that a very large
+    account is spread over many tasks.
+    Columns: customer_id, invoices, avg_gap_days, max_gap_days."""
+    from cadenza.operators.sequences import gap_summary
+    store = as_store(spark, source)
+    invoices = store.invoices().filter(F.col("customer_id").isNotNull())
+    summary = gap_summary(invoices, "customer_id", "invoice_date").filter(F.col("n") >= 2)
+    return summary.select(
+        "customer_id", F.col("n").alias("invoices"),
+        ((F.col("last") - F.col("first")) / (F.col("n") - 1) / F.lit(float(_DAY_MICROS))).alias("avg_gap_days"),
+        (F.col("max_gap") / F.lit(float(_DAY_MICROS))).alias("max_gap_days"))
+
+
+PURCHASE_GAPS_SQL = CURRENT_VIEWS_SQL + """,
+gaps AS (
+    SELECT customer_id,
+           epoch_us(invoice_date) - LAG(epoch_us(invoice_date)) OVER (PARTITION BY customer_id ORDER BY invoice_date) AS gap
+    FROM cur_invoice WHERE customer_id IS NOT NULL
+)
+SELECT customer_id, COUNT(*) AS invoices, AVG(gap) / 86400000000.0 AS avg_gap_days,
+       MAX(gap) / 86400000000.0 AS max_gap_days
+FROM gaps GROUP BY customer_id HAVING COUNT(*) >= 2
+"""
