@@ -33,8 +33,6 @@ def one_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def one_per_key_max(df: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
-    """One row per ``keys`` keeping the greatest ``column``; other columns must agree."""
-    keys = list(keys)
-    others = [c for c in df.columns if c not in keys and c != column]
-    aggs = [F.max(column).alias(column)] + [F.any_value(c).alias(c) for c in others]
-    return df.groupBy(*keys).agg(*aggs).select(*df.columns)
+    """One row per ``keys``: the whole row with the greatest ``column``.
+    Rows tied on ``column`` must be identical copies."""
+    return latest_per_key(df, keys, column)
