@@ -13,6 +13,7 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from cadenza.operators.dedup import latest_per_key
 from cadenza.session import work_dir
@@ -150,15 +151,16 @@ def stream_ingest_invoice_lines(spark: SparkSession, source: str | Store, work:
 
 def stream_daily_revenue(spark: SparkSession, source: str | Store, work: str | None = None,
                          lateness: datetime.timedelta = datetime.timedelta(days=2),
-                         files_per_batch: int | None = None) -> DataFrame:
+                         files_per_batch: int | None = None, feed_complete: bool = True) -> DataFrame:
     """Daily invoice revenue by invoice_date from the invoice stream.
 
     A row is on time when loaded_at - invoice_date <= ``lateness``; late rows
     go to a side table and never change a day. Per invoice_id only its
     earliest-loaded on-time row counts. The feed arrives in loaded_at order,
     so a day is final once the stream has passed its end plus ``lateness``;
-    final days are appended to the output then, and the remaining days when
-    the stream has been read to its end. Columns: day, invoices, revenue.
+    final days are appended to the output then. When ``feed_complete`` says
+    nothing more will arrive, the days still open are emitted at the end.
+    Columns: day, invoices, revenue.
     """
     work = _work(spark, work, "daily_revenue")
     counted = SnapshotTable(spark, f"{work}/counted")
@@ -201,8 +203,12 @@ def stream_daily_revenue(spark: SparkSession, source: str | Store, work: str | N
 
     stream = read_feed(spark, source, "invoice", files_per_batch)
     foreach_batch(stream, handle, f"{work}/checkpoint")
-    emit(None, "end")
-    return spark.read.parquet(f"{work}/days").drop("batch")
+    if feed_complete:
+        emit(None, "end")
+    try:
+        return spark.read.parquet(f"{work}/days").drop("batch")
+    except AnalysisException:
+        return spark.createDataFrame([], "day timestamp_ntz, invoices bigint, revenue decimal(38,2)")
 
 
 def sessions(invoices: DataFrame, gap: datetime.timedelta) -> DataFrame:
