@@ -77,8 +77,13 @@ class Store:
             self.raw("invoice"), ["invoice_id"], "loaded_at"))
 
     def lines(self) -> DataFrame:
+        # Repeated line ids are identical rows, so de-duplicating on
+        # (invoice_id, invoice_line_id) after hash-partitioning by invoice_id
+        # keeps the same rows, and the partitioning is then reused by joins
+        # with invoices and by per-basket work: the largest table is
+        # shuffled once instead of twice.
         return self._view("invoice_line", lambda: one_per_key(
-            self.raw("invoice_line"), ["invoice_line_id"]))
+            self.raw("invoice_line").repartition("invoice_id"), ["invoice_id", "invoice_line_id"]))
 
     def shoppers(self) -> DataFrame:
         return self._view("shopper", lambda: latest_per_key(
