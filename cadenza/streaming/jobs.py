@@ -11,11 +11,12 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from cadenza.operators.dedup import latest_per_key
+from cadenza.operators.sequences import sessions_by_gap
 from cadenza.session import work_dir
 from cadenza.sources.snapshots import SnapshotTable
 from cadenza.sources.store import CURRENT_VIEWS_SQL, Store, as_store
@@ -213,17 +214,20 @@ def stream_daily_revenue(spark: SparkSession, source: str | Store, work: str | N
 
 def sessions(invoices: DataFrame, gap: datetime.timedelta) -> DataFrame:
     """Buying sessions per customer: a session ends when the next invoice
-    comes more than ``gap`` after the previous one.
+    comes more than ``gap`` after the previous one. Invoices are cut into
+    sessions over range-partitioned, sorted data, so one very large account
+    is spread over many tasks.
     Columns: customer_id, session_start, session_end, invoices, revenue."""
-    order = Window.partitionBy("customer_id").orderBy("invoice_date", "invoice_id")
-    starts = F.coalesce((F.col("invoice_date") - F.lag("invoice_date").over(order)) > F.lit(gap),
-                        F.lit(True))
-    numbered = (invoices.withColumn("_start", starts.cast("int"))
-                .withColumn("_session", F.sum("_start").over(order.rowsBetween(Window.unboundedPreceding, 0))))
-    return (numbered.groupBy("customer_id", "_session")
-            .agg(F.min("invoice_date").alias("session_start"), F.max("invoice_date").alias("session_end"),
-                 F.count(F.lit(1)).alias("invoices"), F.sum("total").cast("decimal(38,2)").alias("revenue"))
-            .drop("_session"))
+    gap_us = int(gap / datetime.timedelta(microseconds=1))
+    cut = sessions_by_gap(invoices.withColumn("_cents", (F.col("total") * 100).cast("long")),
+                          "customer_id", "invoice_date", "_cents", gap_us)
+    epoch = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+    return cut.select(
+        "customer_id",
+        F.timestamp_add("MICROSECOND", F.col("first"), epoch).alias("session_start"),
+        F.timestamp_add("MICROSECOND", F.col("last"), epoch).alias("session_end"),
+        F.col("n").alias("invoices"),
+        (F.col("cents").cast("decimal(38,0)") / 100).cast("decimal(38,2)").alias("revenue"))
 
 
 def stream_purchase_sessions(spark: SparkSession, source: str | Store, work: str | None = None,

@@ -162,3 +162,27 @@ def test_frequent_genre_sets_match_enumeration(spark):
             if count >= 0.4 * n:
                 want[combo] = count
     assert got == want
+
+
+def test_sessions_by_gap_match_a_sequential_scan(spark):
+    from cadenza.operators.sequences import sessions_by_gap
+    rng = random.Random(11)
+    base = dt.datetime(2020, 1, 1)
+    events = [(1, base + dt.timedelta(days=rng.randint(0, 3000)), rng.randint(1, 500)) for _ in range(2500)]
+    events += [(k, base + dt.timedelta(days=rng.randint(0, 400)), rng.randint(1, 500))
+               for k in range(2, 40) for _ in range(rng.randint(1, 6))]
+    df = spark.createDataFrame(events, "customer_id long, ts timestamp_ntz, cents long").repartition(5)
+    gap = 30 * 86_400_000_000
+    got = sorted((r["customer_id"], r["n"], r["cents"]) for r in
+                 sessions_by_gap(df, "customer_id", "ts", "cents", gap).collect())
+    want = []
+    for k in sorted({e[0] for e in events}):
+        mine = sorted((t, c) for key, t, c in events if key == k)
+        n, cents, last = 0, 0, None
+        for t, c in mine:
+            if last is not None and (t - last) > dt.timedelta(days=30):
+                want.append((k, n, cents))
+                n, cents = 0, 0
+            n, cents, last = n + 1, cents + c, t
+        want.append((k, n, cents))
+    assert got == sorted(want)
