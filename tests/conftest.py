@@ -58,7 +58,8 @@ def _d(x: str) -> Decimal:
 
 
 def hand_rows() -> dict[str, list[dict]]:
-    """The hand fixture. Odd rows that must not change any answer are marked."""
+    """The hand fixture: made-up catalogue, customers and sales for the tests.
+    Odd rows that must not change any answer are marked."""
     genre = [{"genre_id": 1, "name": "Rock"}, {"genre_id": 2, "name": "Metal"}, {"genre_id": 3, "name": "Jazz"}]
     artist = [{"artist_id": 1, "name": "Ash"}, {"artist_id": 2, "name": "Birch"}, {"artist_id": 3, "name": None}]
     album = [{"album_id": 1, "title": "Hits", "artist_id": 1}, {"album_id": 2, "title": "Hits", "artist_id": 2},

@@ -64,6 +64,7 @@ def test_stream_ingest_rejects_mismatched_files_and_quarantines(spark, scratch):
             {"invoice_line_id": 2, "invoice_id": 1, "track_id": None, "unit_price": Decimal("0.99"), "quantity": 1},
             {"invoice_line_id": 3, "invoice_id": 1, "track_id": 2, "unit_price": Decimal("0.99"), "quantity": 0}]
     _write_feed(spark, scratch, "invoice_line", good + [good[0]], "a")
+    # A made-up file with the wrong column types, which the ingest must reject.
     bad = spark.createDataFrame([("x", "y")], "invoice_line_id string, quantity string")
     bad.coalesce(1).write.parquet(f"{scratch}/_bad")
     part = [f for f in os.listdir(f"{scratch}/_bad") if f.endswith(".parquet")][0]
