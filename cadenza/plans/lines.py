@@ -42,11 +42,9 @@ def invoice_lines(store: Store, *invoice_cols: str) -> DataFrame:
 
 
 def shopper_lines(store: Store, *shopper_cols: str, invoice_cols: tuple[str, ...] = ()) -> DataFrame:
-    """Current lines joined to invoice and to the invoice's current shopper.
-
-    Lines whose invoice or shopper is missing drop (inner joins). The shopper
-    columns are renamed with a ``shopper_`` prefix only where they clash.
-    """
+    """Current lines joined to invoice and to the invoice's current shopper,
+    keeping ``shopper_cols`` and ``invoice_cols``. Lines whose invoice or
+    shopper is missing drop (inner joins)."""
     shoppers = store.shoppers().select("customer_id", *shopper_cols)
     invoices = store.invoices().select("invoice_id", "customer_id", *invoice_cols)
     buyers = invoices.join(shoppers, "customer_id")
