@@ -53,20 +53,36 @@ class Store:
         return os.path.join(self.path, f"{name}.parquet")
 
     def raw(self, name: str) -> DataFrame:
-        """The raw table with its declared columns, in declared order."""
+        """The raw table with its declared columns, in declared order.
+
+        Files are read with the declared schema, which spares a schema
+        inference job per table; a column stored with an incompatible type
+        fails when it is read. ``validated`` checks the stored schema first.
+        """
         if name not in SCHEMAS:
             raise KeyError(f"unknown store table {name!r}; tables are {', '.join(TABLES)}")
         if name not in self._raw:
             if self.database is not None:
                 df = self.spark.table(f"{self.database}.{name}")
+                check_schema(name, df.schema)
             elif self.path is not None:
-                df = self.spark.read.parquet(self.table_location(name))
+                df = self.spark.read.schema(SCHEMAS[name]).parquet(self.table_location(name))
             else:
                 raise KeyError(f"store has no table {name!r}")
-            check_schema(name, df.schema)
             self._raw[name] = df.select(*SCHEMAS[name].fieldNames())
         return self._raw[name]
 
+    def validated(self, name: str) -> DataFrame:
+        """The raw table after checking its stored schema: raises
+        :class:`SchemaMismatch` for a missing or mistyped declared column."""
+        if self.path is not None and name not in self._raw:
+            stored = self.spark.read.parquet(self.table_location(name))
+            check_schema(name, stored.schema)
+            return stored.select(*SCHEMAS[name].fieldNames())
+        df = self.raw(name)
+        check_schema(name, df.schema)
+        return df
+
     def _view(self, name: str, build) -> DataFrame:
         if name not in self._views:
             self._views[name] = build()
