@@ -153,7 +153,8 @@ def customer_rfm_scores(spark: SparkSession, source: str | Store) -> DataFrame:
     frequent or highest-spending group.
     Columns: customer_id, recency_days, frequency, monetary, r_score, f_score, m_score."""
     store = as_store(spark, source)
-    measures = rfm_measures(store)
+    # One row per customer, read by all three scores: computed once.
+    measures = rfm_measures(store).checkpoint()
     cid = F.col("customer_id").asc()
     r = equal_groups(measures, [F.col("recency_days").desc(), cid], 5, "r_score")
     f = equal_groups(measures.select("customer_id", "frequency"),
