@@ -186,3 +186,20 @@ def test_sessions_by_gap_match_a_sequential_scan(spark):
             n, cents, last = n + 1, cents + c, t
         want.append((k, n, cents))
     assert got == sorted(want)
+
+
+def test_next_event_crosses_partitions(spark):
+    from cadenza.operators.sequences import next_event
+    rng = random.Random(13)
+    base = dt.datetime(2020, 1, 1)
+    events = [(1, base + dt.timedelta(minutes=rng.randint(0, 10**6))) for _ in range(3000)]
+    events += [(k, base + dt.timedelta(minutes=rng.randint(0, 10**5))) for k in range(2, 30) for _ in range(3)]
+    df = spark.createDataFrame(events, "customer_id long, ts timestamp_ntz").repartition(6)
+    got = {(r["customer_id"], r["t"]): r["next"] for r in next_event(df, "customer_id", "ts").collect()}
+    micros = {e: int((e[1] - dt.datetime(1970, 1, 1)) / dt.timedelta(microseconds=1)) for e in events}
+    want = {}
+    for k in {e[0] for e in events}:
+        times = sorted({micros[e] for e in events if e[0] == k})
+        for a, b in zip(times, times[1:] + [None]):
+            want[(k, a)] = b
+    assert got == want
