@@ -7,8 +7,8 @@ schema once, and hands out the views every analysis starts from:
   (a corrected re-send replaces the earlier version; re-deliveries collapse).
 - ``lines()``: one line per ``invoice_line_id`` (repeats are exact copies).
 - ``shoppers()``: one customer row per ``customer_id``, the latest ``updated_at``.
-- ``tracks()``: one track per ``track_id``; a re-priced track keeps its
-  higher price, the rest of the row being the same in both versions.
+- ``tracks()``: one track per ``track_id``; of a re-priced track the whole
+  row with the higher price is kept.
 
 The views are DataFrame objects, not cached data: an analysis that reads a
 view twice lets Spark reuse the exchange instead of scanning twice.

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from cadenza.operators.dedup import latest_per_key
-from cadenza.operators.sequences import sessions_by_gap
+from cadenza.operators.sequences import micros, sessions_by_gap
 from cadenza.session import work_dir
 from cadenza.sources.snapshots import SnapshotTable
 from cadenza.sources.store import CURRENT_VIEWS_SQL, Store, as_store
@@ -193,7 +193,7 @@ def stream_daily_revenue(spark: SparkSession, source: str | Store, work: str | N
         if label not in counted.committed():
             fresh = (batch.filter(on_time)
                      .select("invoice_id", F.date_trunc("day", "invoice_date").cast("timestamp_ntz").alias("day"),
-                             "total", F.negative(F.unix_micros(F.col("loaded_at").cast("timestamp")))
+                             "total", F.negative(micros("loaded_at"))
                              .alias("_order"), "loaded_at"))
             state = counted.current()
             both = fresh if state is None else state.unionByName(fresh)
@@ -246,7 +246,7 @@ def stream_purchase_sessions(spark: SparkSession, source: str | Store, work: str
         label = str(batch_id)
         rows = batch.filter(F.col("customer_id").isNotNull()).select(
             "invoice_id", "customer_id", "invoice_date", "total",
-            F.negative(F.unix_micros(F.col("loaded_at").cast("timestamp"))).alias("_order"))
+            F.negative(micros("loaded_at")).alias("_order"))
         if label not in seen.committed():
             state = seen.current()
             both = rows if state is None else state.unionByName(rows)
