@@ -111,18 +111,26 @@ class TokenReader:
         return self.range(int(self.starts[position]), int(self.starts[position + 1]))
 
 
-class TextEncoder:
-    """Encodes texts as the tokenizers library does, each stretch of text only once.
+_TOUCHING = re.compile(r"\s (?:\s|\Z)")
+
 
-    The split pattern of a byte-level tokenizer always parts a text before a
-    single space, so the stretches between spaces can be encoded by themselves.
-    Texts in which a space touches other white space are encoded whole. The
-    encoded stretches are kept until there are ``most`` of them.
+def stretches(text: str) -> list[str]:
+    """Parts of a text that a byte-level tokenizer encodes independently of each other.
+
+    Its split pattern always parts a text before a single space. A text in which
+    a space touches other white space stays whole.
     """
+    first, *others = [text] if _TOUCHING.search(text) else text.split(" ")
+    return [first, *[" " + part for part in others]]
+
 
-    _TOUCHING = re.compile(r"\s (?:\s|\Z)")
+class TextEncoder:
+    """Encodes texts as the tokenizers library does, each distinct stretch only once.
+
+    The encoded stretches are kept until there are ``most`` of them.
+    """
 
-    def __init__(self, path: str, most: int = 400_000):
+    def __init__(self, path: str, most: int = 1_000_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
@@ -135,8 +143,7 @@ class TextEncoder:
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         """The ids of each text, as uint32."""
         for text in texts:
-            first, *others = [text] if self._TOUCHING.search(text) else text.split(" ")
-            parts = [first, *[" " + x for x in others]]
+            parts = stretches(text)
             new = [x for x in dict.fromkeys(parts) if x not in self.known]
             if len(self.known) + len(new) > self.most:
                 self.known.clear()
