@@ -81,7 +81,7 @@ def merge_word(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
 class WordEncoder:
     """Encodes texts by ranks, and keeps up to ``most`` encoded stretches and words."""
 
-    def __init__(self, ranks: Mapping[bytes, int], pattern: str = PATTERN, most: int = 1_000_000):
+    def __init__(self, ranks: Mapping[bytes, int], pattern: str = PATTERN, most: int = 150_000):
         self.ranks, self.pattern, self.most = ranks, regex.compile(pattern), most
         self.known: dict[str, bytes] = {}
 

@@ -67,7 +67,7 @@ def _core_hashes(data: np.ndarray, k: int) -> np.ndarray:
     return found
 
 
-def suffix_sets(data: bytes, size: int, k: int) -> tuple[np.ndarray, ...]:
+def suffix_sets(data: bytes | memoryview, size: int, k: int) -> tuple[np.ndarray, ...]:
     """Sets of neighbouring suffixes of ``data``: core hash, hash of all bytes, first and last position."""
     parts = []
     for at in range(0, len(data) - size + 1, _CHUNK):
@@ -107,7 +107,8 @@ def _sets_of(size: int, k: int):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
-            for key, start, data in zip(*(batch[c].to_pylist() for c in ("key", "start", "data"))):
+            for key, start, value in zip(batch["key"].to_pylist(), batch["start"].to_pylist(), batch["data"]):
+                data = memoryview(value.as_buffer())  # no copy of the batch
                 if len(data) < size:
                     continue
                 core, whole, first, last = suffix_sets(data, size, k)
@@ -133,10 +134,12 @@ def _cut(size: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for key, start, data, ranges in zip(*(batch[c].to_pylist() for c in ("key", "start", "data", "ranges"))):
+            for key, start, value, ranges in zip(batch["key"].to_pylist(), batch["start"].to_pylist(), batch["data"],
+                                                 batch["ranges"].to_pylist()):
+                data = memoryview(value.as_buffer())
                 first, last = np.array([(r["first"], r["last"]) for r in ranges], np.int64).T
                 inside = (first >= start) & (last + size <= start + len(data))
-                rows += [(key, a, data[a - start:b + size - start])
+                rows += [(key, a, bytes(data[a - start:b + size - start]))
                          for a, b in zip(*(x.tolist() for x in _joined(first[inside], last[inside])))]
             keys, starts, pieces = zip(*rows) if rows else ((), (), ())
             yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(starts, pa.int32()),
