@@ -155,7 +155,8 @@ def _by_key(ranges: DataFrame) -> DataFrame:
 def repeated_suffixes(texts: DataFrame, size: int = 200, cores: tuple[int, ...] = (40, 170)) -> DataFrame:
     """Ranges of positions at which a repeated passage starts, as (key, ranges of first and last).
 
-    ``texts`` has a long ``key`` and binary ``data``. Intermediate tables are
+    ``texts`` has a long ``key`` and binary ``data``. ``cores`` are the lengths
+    of the cores before the last step, in ascending order. Intermediate tables are
     written to the session's shared folder. Positions fit 32 bits, as Spark's
     strings do.
     """
@@ -166,7 +167,7 @@ def repeated_suffixes(texts: DataFrame, size: int = 200, cores: tuple[int, ...]
         return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
 
     pieces, settled = texts.select("key", F.lit(0).alias("start"), "data"), []
-    for step, k in enumerate([*cores, size]):
+    for step, k in enumerate([*[k for k in cores if k < size], size]):
         sets = pieces.mapInArrow(_sets_of(size, k), _SETS)
         shared = stored(sets.filter("core is not null").groupBy("core").agg(
             F.sum(F.when(F.col("twice"), 2).otherwise(1)).alias("n"), F.min("whole").alias("low"),
