@@ -120,7 +120,8 @@ def with_tokens(documents: DataFrame, ranks_file: str, into: str = "tokens") ->
         encoder, _ = _encoder(ranks_file)
         return pd.Series([encoder.encode(text) for text in texts], dtype=object)
 
-    return documents.withColumn(into, F.pandas_udf(encode, "array<int>")(F.col("text")))
+    # Spark may run a deterministic function once for every use of its result.
+    return documents.withColumn(into, F.pandas_udf(encode, "array<int>").asNondeterministic()(F.col("text")))
 
 
 def with_decoded(documents: DataFrame, ranks_file: str, column: str = "tokens", into: str = "decoded") -> DataFrame:
