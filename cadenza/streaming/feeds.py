@@ -12,7 +12,16 @@ from cadenza.sources.schemas import SCHEMAS
 from cadenza.sources.store import Store
 
 
-def feed_path(source: str | Store, table: str) -> str:
+def path_kind(spark: SparkSession, path: str) -> str | None:
+    """Whether ``path`` is a "folder" or a "file" in its own file system, or None if nothing is there."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not system.exists(place):
+        return None
+    return "folder" if system.getFileStatus(place).isDirectory() else "file"
+
+
+def feed_path(spark: SparkSession, source: str | Store, table: str) -> str:
     """The file-stream path of a feed.
 
     A folder stands for the files landing in it (every file in it belongs to
@@ -21,10 +30,8 @@ def feed_path(source: str | Store, table: str) -> str:
     single file.
     """
     path = source.table_location(table) if isinstance(source, Store) else source
-    if os.path.isdir(path) and not path.endswith(".parquet"):
-        return os.path.join(path, "*")
-    if os.path.isdir(path):
-        return os.path.join(path, "*.parquet")
+    if path_kind(spark, path) == "folder":
+        return os.path.join(path, "*.parquet" if path.endswith(".parquet") else "*")
     return f"{path[:-1]}[{path[-1]}]"
 
 
@@ -35,7 +42,7 @@ def read_feed(spark: SparkSession, source: str | Store, table: str,
     With ``reject_mismatched`` files whose columns cannot be read with the
     declared types are skipped instead of failing the query.
     """
-    if isinstance(source, str) and os.path.exists(os.path.join(source, f"{table}.parquet")):
+    if isinstance(source, str) and path_kind(spark, os.path.join(source, f"{table}.parquet")):
         # A folder of store tables: stream this table's file.
         source = Store.from_path(spark, source)
     reader = spark.readStream.schema(SCHEMAS[table])
@@ -43,7 +50,7 @@ def read_feed(spark: SparkSession, source: str | Store, table: str,
         reader = reader.option("maxFilesPerTrigger", int(files_per_batch))
     if reject_mismatched:
         reader = reader.option("ignoreCorruptFiles", "true")
-    return reader.parquet(feed_path(source, table))
+    return reader.parquet(feed_path(spark, source, table))
 
 
 def run_available(writer: DataStreamWriter, checkpoint: str) -> None:

@@ -10,7 +10,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from cadenza.plans import maintenance, quality
+from cadenza.plans import maintenance, quality, retention
 from cadenza.sources.schemas import SCHEMAS, SchemaMismatch
 from cadenza.sources.store import Store
 from cadenza.streaming import jobs
@@ -88,6 +88,35 @@ def test_merge_feed_resumes_and_is_idempotent(spark, scratch):
     assert sorted(tuple(r) for r in rerun.collect()) == want
 
 
+def test_rows_that_arrive_later_on_a_merged_day_are_merged(spark, scratch):
+    noon, evening = _invoice(1, 1, "2020-03-01T12:00:00", "1.00"), _invoice(2, 1, "2020-03-01T20:00:00", "2.00")
+    for rows in ([noon], [noon, evening]):
+        store = make_store(spark, {"invoice": rows})
+        invoices = maintenance.upsert_invoices(spark, store, f"{scratch}/invoices")
+        summary = maintenance.customer_summary_refresh(spark, store, f"{scratch}/summary").collect()
+        assert invoices.count() == len(rows)
+        assert [r["total_purchases"] for r in summary] == [len(rows)]
+
+
+def test_streams_read_one_table_from_a_uri(spark, scratch):
+    _write_feed(spark, scratch, "invoice", [_invoice(1, 1, "2020-03-01", "1.00")], "invoice")
+    _write_feed(spark, scratch, "shopper", [{"customer_id": 1}], "shopper")
+    for folder in (f"{scratch}/feed", f"file://{scratch}/feed"):
+        assert jobs.stream_invoice_dedup(spark, folder).count() == 1
+
+
+def test_churn_by_quarter_without_an_anchor_has_no_rows(spark):
+    store = make_store(spark, {"invoice": [_invoice(1, 1, "2020-03-01", "1.00")]})
+    assert retention.churn_rate_by_quarter(spark, store).count() == 0
+
+
+def test_an_album_file_with_a_release_year_is_an_error(spark, scratch):
+    spark.sql("SELECT 1L AS album_id, 'x' AS title, 1L AS artist_id, 1999 AS ReleaseYear").write.parquet(
+        f"{scratch}/album.parquet")
+    with pytest.raises(ValueError):
+        quality.add_release_year(spark, Store.from_path(spark, scratch))
+
+
 def test_customer_summary_refresh_equals_batch(spark, scratch):
     rows = hand_rows()
     # A corrected re-send moves invoice 5 to customer 4 two days later.
