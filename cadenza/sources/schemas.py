@@ -1,7 +1,8 @@
-"""Declared schemas of the eight store tables.
+"""Declared schemas of the store tables.
 
 The feeds are raw: every field may be NULL, ids may repeat, and text is not
-cleaned. The first column of each table is its key.
+cleaned. The first column of each of the eight core tables is its key; the
+additional tables (formats, release reports, profiles, payments) are optional.
 """
 
 from __future__ import annotations
@@ -48,6 +49,16 @@ TABLES: tuple[str, ...] = tuple(SCHEMAS)
 
 KEYS: dict[str, str] = {name: schema.fields[0].name for name, schema in SCHEMAS.items()}
 
+SCHEMAS |= {
+    "media_type": _schema(("media_type_id", T.LongType()), ("name", T.StringType())),
+    "album_release": _schema(("album_id", T.LongType()), ("release_year", T.IntegerType()),
+                             ("reported_at", T.TimestampNTZType())),
+    "shopper_profile": _schema(("customer_id", T.LongType()), ("birth_date", T.DateType()),
+                               ("gender", T.StringType())),
+    "payment": _schema(("payment_id", T.LongType()), ("invoice_id", T.LongType()),
+                       ("method", T.StringType()), ("amount", MONEY), ("paid_at", T.TimestampNTZType())),
+}
+
 # Column that orders the versions of one key; the newest version is current.
 VERSION_COLUMN: dict[str, str] = {"invoice": "loaded_at", "shopper": "updated_at"}
 

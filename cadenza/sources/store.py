@@ -7,6 +7,7 @@ schema once, and hands out the views every analysis starts from:
   (a corrected re-send replaces the earlier version; re-deliveries collapse).
 - ``lines()``: one line per ``invoice_line_id`` (repeats are exact copies).
 - ``shoppers()``: one customer row per ``customer_id``, the latest ``updated_at``.
+- ``payments()``: one payment per ``payment_id``, the latest ``paid_at``.
 - ``tracks()``: one track per ``track_id``; of a re-priced track the whole
   row with the higher price is kept.
 
@@ -20,14 +21,16 @@ import os
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cadenza.operators.dedup import latest_per_key, one_per_key, one_per_key_max
-from cadenza.sources.schemas import SCHEMAS, TABLES, check_schema
+from cadenza.sources.schemas import SCHEMAS, check_schema
 
 
 class Store:
     """A music store's raw tables: genre, artist, album, track, playlist,
-    shopper, invoice and invoice_line."""
+    shopper, invoice and invoice_line, and where the store has them
+    media_type, album_release, shopper_profile and payment."""
 
     def __init__(self, spark: SparkSession, tables: Mapping[str, DataFrame] | None = None,
                  path: str | None = None, database: str | None = None):
@@ -60,7 +63,7 @@ class Store:
         fails when it is read. ``validated`` checks the stored schema first.
         """
         if name not in SCHEMAS:
-            raise KeyError(f"unknown store table {name!r}; tables are {', '.join(TABLES)}")
+            raise KeyError(f"unknown store table {name!r}; tables are {', '.join(SCHEMAS)}")
         if name not in self._raw:
             if self.database is not None:
                 df = self.spark.table(f"{self.database}.{name}")
@@ -109,6 +112,12 @@ class Store:
         return self._view("track", lambda: one_per_key_max(
             self.raw("track"), ["track_id"], "unit_price"))
 
+    def payments(self) -> DataFrame:
+        # Compared as whole rows, so a payment without a date keeps its amount.
+        row = F.max(F.struct("paid_at", "invoice_id", "amount", "method")).alias("row")
+        return self._view("payment", lambda: self.raw("payment").groupBy("payment_id").agg(row)
+                          .select("payment_id", "row.*"))
+
     def genres(self) -> DataFrame:
         return self.raw("genre")
 

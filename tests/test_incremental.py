@@ -148,3 +148,27 @@ def test_release_year_is_added_once(spark, data_dir):
     assert added.columns[-1] == "ReleaseYear" and added.filter("ReleaseYear IS NOT NULL").count() == 0
     with pytest.raises(ValueError):
         quality.add_release_year(spark, folder, table)
+
+
+def test_release_years_fill_in_over_several_runs(spark):
+    """Reports delivered over two runs, the older one last, end as one run over all of them does."""
+    day = [dt.datetime(2024, 1, d) for d in range(1, 6)]
+    albums = [{"album_id": i, "title": f"a{i}", "artist_id": 1} for i in (1, 2, 3)]
+    newer = [{"album_id": 1, "release_year": 1999, "reported_at": day[3]},
+             {"album_id": 1, "release_year": None, "reported_at": day[4]}]
+    older = [{"album_id": 1, "release_year": 1998, "reported_at": day[1]},
+             {"album_id": 2, "release_year": 2001, "reported_at": day[0]},
+             {"album_id": 9, "release_year": 2002, "reported_at": day[0]}]
+    first = make_store(spark, {"album": albums, "album_release": newer})
+    table = quality.catalog_album(spark, first)
+    quality.add_column(spark, table, "ReleaseYear", "INT")
+
+    def years(reports):
+        store = make_store(spark, {"album": albums, "album_release": reports})
+        rows = quality.backfill_release_year(spark, store, table).collect()
+        assert sorted(r["album_id"] for r in spark.table(table).collect()) == [1, 2, 3]
+        return {r["album_id"]: r["ReleaseYear"] for r in rows}
+
+    assert years(newer) == {1: 1999, 2: None, 3: None}
+    assert years(older) == {1: 1999, 2: 2001, 3: None}
+    assert years([]) == {1: 1999, 2: 2001, 3: None}
