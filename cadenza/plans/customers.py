@@ -8,11 +8,15 @@ them map-side, so one very active account costs no more than any other.
 
 from __future__ import annotations
 
+from decimal import Decimal
+from fractions import Fraction
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.functions.dates import day_diff, month_start, months_before
-from cadenza.functions.money import mean2, percent, percent_sql, ratio, ratio_sql, round2
+from cadenza.functions.money import mean2, percent, percent_sql, ratio_sql, round2
 from cadenza.functions.text import full_name
 from cadenza.operators.ranking import equal_groups
 from cadenza.plans.lines import genres, shopper_lines, sum_revenue, sum_units
@@ -85,20 +89,36 @@ def _per_invoice(store: Store) -> DataFrame:
     return store.invoices().select("invoice_id", "customer_id", "total").join(lines, "invoice_id")
 
 
-_FINE = 12  # fractional digits kept for per-customer ratios before the cohort mean
+def _exact2(value: Fraction) -> Decimal:
+    """A fraction rounded half away from zero to two places."""
+    cents = (200 * abs(value.numerator) + value.denominator) // (2 * value.denominator)
+    return Decimal(cents if value >= 0 else -cents).scaleb(-2)
 
 
 def _cohort_means(per_customer: DataFrame) -> DataFrame:
-    def fine(num, den):
-        return (num.cast(f"decimal(38,{_FINE})") / den).cast(f"decimal(38,{_FINE})")
-    figures = per_customer.select(
-        "customer_type", "purchases", "spent",
-        fine(F.col("spent"), F.col("purchases")).alias("order_value"),
-        fine(F.col("tracks"), F.col("purchases")).alias("basket"))
-    return figures.groupBy("customer_type").agg(
-        mean2("purchases").alias("avg_purchases"), mean2("spent").alias("avg_spent"),
-        ratio(F.sum("order_value"), F.count("order_value"), in_scale=_FINE).alias("avg_order_value"),
-        ratio(F.sum("basket"), F.count("basket"), in_scale=_FINE).alias("avg_basket_size"))
+    """Means over the customers of each cohort. Customers with equally many
+    purchases are summed first; the few sums are then added as fractions,
+    because a decimal ratio cut to any length can miss a tie."""
+    sums = per_customer.groupBy("customer_type", "purchases").agg(
+        F.count(F.lit(1)).alias("customers"), F.count("spent").alias("spenders"),
+        F.sum("spent").alias("spent"), F.sum("tracks").alias("tracks"))
+
+    def means(rows: pd.DataFrame) -> pd.DataFrame:
+        def mean(values, weights) -> Decimal | None:
+            n = int(sum(weights))
+            return _exact2(sum(values, Fraction(0)) / n) if n else None
+        times = [int(p) for p in rows["purchases"]]
+        spent = [Fraction(s) if n else Fraction(0) for s, n in zip(rows["spent"], rows["spenders"])]
+        return pd.DataFrame([{
+            "customer_type": rows["customer_type"].iloc[0],
+            "avg_purchases": mean((Fraction(p * int(n)) for p, n in zip(times, rows["customers"])), rows["customers"]),
+            "avg_spent": mean(spent, rows["spenders"]),
+            "avg_order_value": mean((s / p for s, p in zip(spent, times)), rows["spenders"]),
+            "avg_basket_size": mean((Fraction(int(t), p) for t, p in zip(rows["tracks"], times)), rows["customers"])}])
+
+    names = ("avg_purchases", "avg_spent", "avg_order_value", "avg_basket_size")
+    return sums.groupBy("customer_type").applyInPandas(
+        means, "customer_type string, " + ", ".join(f"{n} decimal(38,2)" for n in names))
 
 
 def cohort_habits(spark: SparkSession, source: str | Store, months: int = 6) -> DataFrame:
@@ -262,6 +282,7 @@ GROUP BY c.customer_id, c.first_name, c.last_name
 HAVING COUNT(DISTINCT g.genre_id) >= 3
 """
 
+# Each customer's ratio is cut to 12 digits; one unit per customer is added back, so that a tie still rounds up.
 _COHORT_SQL = CURRENT_VIEWS_SQL + """,
 labels AS (
     SELECT customer_id,
@@ -279,8 +300,8 @@ labels AS (
 SELECT customer_type,
        {avg_purchases} AS avg_purchases,
        {avg_spent} AS avg_spent,
-       CAST(CAST((2 * 100 * SUM(ov12) + COUNT(*) * 1000000000000) // (2 * COUNT(*) * 1000000000000) AS DOUBLE) / 100 AS DECIMAL(38,2)) AS avg_order_value,
-       CAST(CAST((2 * 100 * SUM(bs12) + COUNT(*) * 1000000000000) // (2 * COUNT(*) * 1000000000000) AS DOUBLE) / 100 AS DECIMAL(38,2)) AS avg_basket_size
+       CAST(CAST((2 * 100 * (SUM(ov12) + COUNT(*)) + COUNT(*) * 1000000000000) // (2 * COUNT(*) * 1000000000000) AS DOUBLE) / 100 AS DECIMAL(38,2)) AS avg_order_value,
+       CAST(CAST((2 * 100 * (SUM(bs12) + COUNT(*)) + COUNT(*) * 1000000000000) // (2 * COUNT(*) * 1000000000000) AS DOUBLE) / 100 AS DECIMAL(38,2)) AS avg_basket_size
 FROM scaled GROUP BY customer_type
 """
 
