@@ -100,6 +100,7 @@ def language_references(documents: DataFrame, common: int = 50) -> tuple[np.ndar
                 classes[lang] += character_histogram(data)
             for lang in words:
                 rows = [(None, i, int(n)) for i, n in enumerate(classes[lang])]
+                rows.append((None, len(rows), words[lang].total()))  # the number of words follows the classes
                 rows += [(w.decode("utf-8", "replace"), None, n) for w, n in words[lang].items()]
                 w, c, n = zip(*rows)
                 yield pa.RecordBatch.from_arrays([pa.array([lang] * len(rows)), pa.array(w, pa.string()),
@@ -109,20 +110,21 @@ def language_references(documents: DataFrame, common: int = 50) -> tuple[np.ndar
     counts = (documents.filter("lang is not null and text is not null").select("lang", "text")
               .mapInArrow(count, "lang string, word string, class int, n long")
               .groupBy("lang", "word", "class").agg(F.sum("n").alias("n")))
+    # Only a rank is asked of the window, so each task cuts a language's words to the first ones before they meet.
     by_count = Window.partitionBy("lang", F.col("word").isNull()).orderBy(F.desc("n"), "word")
-    total = F.sum("n").over(Window.partitionBy("lang", F.col("word").isNull()))
-    rows = (counts.select("*", F.row_number().over(by_count).alias("place"), total.alias("total"))
+    rows = (counts.withColumn("place", F.row_number().over(by_count)).filter(F.col("place") <= max(common, 8))
             .filter(F.col("word").isNull() | (F.col("place") <= common)).collect())
     langs = sorted({r["lang"] for r in rows})
     vocabulary = sorted({r["word"] for r in rows if r["word"] is not None})
     classes, words = np.zeros((len(langs), 7)), np.zeros((len(langs), len(vocabulary) + 1))
     for r in rows:
         i = langs.index(r["lang"])
-        if r["word"] is None:
+        if r["word"] is not None:
+            words[i, vocabulary.index(r["word"])] = r["n"]
+        elif r["class"] < 7:
             classes[i, r["class"]] = r["n"]
         else:
-            words[i, vocabulary.index(r["word"])] = r["n"]
-            words[i, -1] = r["total"]
+            words[i, -1] = r["n"]
     words[:, -1] -= words[:, :-1].sum(axis=1)
     return classes, vocabulary, words
 
