@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import html
 import re
+from itertools import groupby
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -33,33 +35,53 @@ _NAMES = re.compile(
     r"""(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notices?|comments?|disqus|replies|sidebar|"""
     r"""menu|nav|navbar|navigation|breadcrumbs?|footer|masthead|newsletter|subscribe|related|share|social|popup|modal|"""
     r"""complementary|contentinfo)(?![a-z])""", re.I)
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+#: A link that doesn't lead to a place in a page.
+_OTHER_PAGE = re.compile(r"""\bhref\s*=\s*(?:"[^"#]+"|'[^'#]+'|[^\s"'#>]+(?=[\s>]|\Z))""", re.I)
 _TOKEN = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({_RAW})\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
     r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>", re.I | re.S)
 
 
-def text_lines(page: str) -> tuple[list[str], bool]:
-    """Text of each block element in page order, and whether the page marks an article.
+class Line(NamedTuple):
+    """Text of one block element; an empty text stands for what was left out."""
 
-    An empty string stands for what was left out. If the page marks its
-    article, only lines inside it are returned.
-    """
-    lines: list[str] = []
-    marked: list[str] = []
+    text: str
+    #: 0 outside <main> and <article>, -1 in <main> only, n in the n-th outermost <article>.
+    place: int = 0
+
+
+def text_lines(page: str) -> tuple[list[Line], set[int]]:
+    """The page's lines in order, and the articles that are teasers: cards whose heading leads to another page."""
+    lines: list[Line] = []
     parts: list[str] = []
-    article, skipped, depth, at = 0, "", 0, 0
+    teasers: set[int] = set()
+    titled: set[int] = set()
+    mains, articles, count, skipped, depth, at = 0, 0, 0, "", 0, 0
+    block, link, linked = "", False, 0
+
+    def add_text(text: str) -> None:
+        nonlocal linked
+        parts.append(text)
+        linked += len(text.strip()) * link
 
     def end_line() -> None:
-        line = " ".join(html.unescape("".join(parts)).split())
-        parts.clear()
+        nonlocal linked
+        raw = "".join(parts)
+        line = " ".join(html.unescape(raw).split())
         if line:
-            lines.append(line)
-            if article:
-                marked.append(line)
+            place = count if articles else -bool(mains)
+            lines.append(Line(line, place))
+            if articles and block == "h1":
+                titled.add(place)
+            elif articles and block in _HEADINGS and 2 * linked > len(raw.strip()):
+                teasers.add(place)
+        parts.clear()
+        linked = 0
 
     for token in _TOKEN.finditer(page):
         if not skipped:
-            parts.append(page[at:token.start()])
+            add_text(page[at:token.start()])
         at = token.end()
         closing, name = token[2], (token[3] or "").lower()
         if not name:
@@ -74,51 +96,65 @@ def text_lines(page: str) -> tuple[list[str], bool]:
             was, skipped = skipped, ""
             if name == was:
                 continue
-        if not closing and name not in _VOID and (name in _ASIDE or name == "header" and not article
+        if not closing and name not in _VOID and (name in _ASIDE or name == "header" and not (articles or mains)
                                                   or name not in ("html", "body", "main") and _NAMES.search(token[4])):
             end_line()
-            lines.append("")
+            lines.append(Line(""))
             skipped, depth = name, 1
         elif name in _BLOCKS:
             end_line()
-            if name in ("article", "main"):
-                article = max(0, article + (-1 if closing else 1))
+            block = "" if closing else name
+            if name == "main":
+                mains = max(0, mains + (-1 if closing else 1))
+            elif name == "article":
+                count += not closing and not articles
+                articles = max(0, articles + (-1 if closing else 1))
+        elif name == "a":
+            link = not closing and bool(_OTHER_PAGE.search(token[4]))
         elif name == "br":
             parts.append(" ")
     if not skipped:
-        parts.append(page[at:])
+        add_text(page[at:])
     end_line()
-    return (marked, True) if marked else (lines, False)
+    return lines, teasers - titled
 
 
 def main_text(page: str | None, window: int = 3, surge: int = 80) -> str:
     """The article of one page, its blocks joined by an empty line.
 
     Lines are summed over ``window`` lines from each line on. Text begins where
-    the sum reaches ``surge`` characters and ends where it dives to nothing. A
-    page whose sums never reach that keeps the part with the most text. Null,
-    empty and text-free pages give an empty string.
+    the sum reaches ``surge`` characters and ends where it dives to nothing: at
+    what was left out, and at the edges of <main> and <article>. If the longest
+    text lies in such an element, these edges bound the article and all between
+    them is kept; else the sums alone decide. Teasers are left out unless one
+    holds the longest text. A page whose sums never reach ``surge`` keeps the
+    part with the most text. Null, empty and text-free pages give an empty string.
     """
-    lines, marked = text_lines(page or "")
-    if marked:
-        return "\n\n".join(lines)
-    spaced = [x for line in lines for x in ([line] if line else [""] * window)]
-    lengths = [len(x) for x in spaced]
-    sums = [sum(lengths[i:i + window]) for i in range(len(spaced))]
-    kept: list[list[str]] = []
-    short: list[list[str]] = []
-    start, peak = None, 0
-    for i, total in enumerate([*sums, 0]):
-        if total and lengths[i] and start is None:
-            start, peak = i, 0
-        if start is not None:
-            peak = max(peak, total)
-            if not total:
-                (kept if peak >= surge else short).append([x for x in spaced[start:i] if x])
-                start = None
-    if not kept and short:
-        kept = [max(short, key=lambda part: sum(map(len, part)))]
-    return "\n\n".join(x for part in kept for x in part)
+    lines, teasers = text_lines(page or "")
+    parts: list[tuple[int, list[str], int]] = []
+    dense: list[int] = []
+    for (place, empty), group in groupby(lines, lambda line: (line.place, not line.text)):
+        if empty:
+            continue
+        part = [line.text for line in group]
+        sums = [sum(map(len, part[i:i + window])) for i in range(len(part))]
+        if not parts or parts[-1][0] != place:
+            dense.append(0)
+        dense[-1] += sum(len(text) for text, total in zip(part, sums) if total >= surge)
+        parts.append((place, part, max(sums)))
+    if not parts:
+        return ""
+    # Text of one place counts together, whatever was left out within it.
+    places = [place for place, _ in groupby(parts, lambda part: part[0])]
+    longest = places[dense.index(max(dense))] if any(dense) else max(parts, key=lambda p: sum(map(len, p[1])))[0]
+    if longest not in teasers:
+        parts = [part for part in parts if part[0] not in teasers]
+    if longest and longest not in teasers:
+        kept = [part for part in parts if part[0]]
+    else:
+        kept = ([part for part in parts if part[2] >= surge]
+                or [max(parts, key=lambda part: sum(map(len, part[1])))])
+    return "\n\n".join(text for _, part, _ in kept for text in part)
 
 
 def _main_texts(pages: pd.Series) -> pd.Series:

@@ -166,6 +166,24 @@ def test_main_text(page, text):
     assert html.main_text(page) == text
 
 
+STORY = [f"Paragraph {i} of the story. " + "It goes on. " * 12 for i in range(4)]
+TEASERS = "".join(f"<article><h3><a href='/{i}'>Another story, number {i}</a></h3><p>{'What it is about. ' * 9}</p></article>"
+                  for i in range(12))
+
+
+@pytest.mark.parametrize("page", ["{0}<section>{1}</section>", "<main>{1}{0}</main>", "<article>{0}</article>{1}"])
+def test_main_text_is_the_story_and_not_its_teasers(page):
+    story = "<div><h1>Headline</h1>" + "".join(f"<div>{p}</div>" for p in STORY) + "</div>"
+    found = html.main_text(f"<body><nav>Home</nav>{page.format(story, TEASERS)}<footer>End</footer></body>")
+    assert found.split("\n\n") == ["Headline", *map(str.strip, STORY)]
+
+
+def test_main_text_keeps_a_page_of_teasers_and_a_marked_short_story():
+    assert html.main_text(TEASERS).count("Another story") == 12
+    links = "".join(f"<li>Topic {i}</li>" for i in range(200))
+    assert html.main_text(f"<ul>{links}</ul><article><h2>News</h2><p>{STORY[0]}</p></article>") == f"News\n\n{STORY[0].strip()}"
+
+
 def test_repeat_figures_match_brute_force():
     rng = random.Random(2)
     for _ in range(50):
