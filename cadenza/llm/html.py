@@ -3,8 +3,9 @@
 Markup is stripped so that every block element leaves one line of text. Then
 the lengths of a few consecutive lines are summed at each line. The sums surge
 where the article begins and dive to nothing where it ends; the lines between
-these points are kept. Elements that never hold the article (menus, forms,
-scripts, adverts and so on) leave empty lines, which make the sums dive.
+these points are kept. Elements that never hold the article are left out.
+Those around it (menus, footers and so on) leave empty lines, which make the
+sums dive; those that may stand within it (adverts, share bars, notices) don't.
 """
 
 from __future__ import annotations
@@ -29,13 +30,19 @@ _BLOCKS = {"address", "article", "blockquote", "body", "caption", "center", "dd"
            "html", "head", "li", "main", "menu", "nav", "ol", "p", "pre", "section", "summary", "table", "tbody", "td",
            "tfoot", "th", "thead", "tr", "ul", "aside", "dialog"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
+#: Those that stand before or after an article, not within it.
+_AROUND = {"nav", "footer", "menu", "header"}
+_NAMED = r"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])"""
+_AROUND_NAMES = re.compile(
+    _NAMED + r"(?:sidebar|menu|nav|navbar|navigation|footer|masthead|complementary|contentinfo)(?![a-z])", re.I)
 #: Words in class, id or role that name such surroundings.
 _NAMES = re.compile(
-    r"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])"""
+    _NAMED +
     r"""(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notices?|comments?|disqus|replies|sidebar|"""
     r"""menu|nav|navbar|navigation|breadcrumbs?|footer|masthead|newsletter|subscribe|related|share|social|popup|modal|"""
     r"""complementary|contentinfo)(?![a-z])""", re.I)
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+_PROSE = _HEADINGS | {"p", "blockquote", "pre"}
 #: A link that doesn't lead to a place in a page.
 _OTHER_PAGE = re.compile(r"""\bhref\s*=\s*(?:"[^"#]+"|'[^'#]+'|[^\s"'#>]+(?=[\s>]|\Z))""", re.I)
 _TOKEN = re.compile(
@@ -49,6 +56,8 @@ class Line(NamedTuple):
     text: str
     #: 0 outside <main> and <article>, -1 in <main> only, n in the n-th outermost <article>.
     place: int = 0
+    #: The block element that the text stands in; of an empty line, what was left out.
+    block: str = ""
 
 
 def text_lines(page: str) -> tuple[list[Line], set[int]]:
@@ -71,7 +80,7 @@ def text_lines(page: str) -> tuple[list[Line], set[int]]:
         line = " ".join(html.unescape(raw).split())
         if line:
             place = count if articles else -bool(mains)
-            lines.append(Line(line, place))
+            lines.append(Line(line, place, block))
             if articles and block == "h1":
                 titled.add(place)
             elif articles and block in _HEADINGS and 2 * linked > len(raw.strip()):
@@ -99,7 +108,8 @@ def text_lines(page: str) -> tuple[list[Line], set[int]]:
         if not closing and name not in _VOID and (name in _ASIDE or name == "header" and not (articles or mains)
                                                   or name not in ("html", "body", "main") and _NAMES.search(token[4])):
             end_line()
-            lines.append(Line(""))
+            if name in _AROUND or _AROUND_NAMES.search(token[4]):
+                lines.append(Line("", block="footer" if name == "footer" else ""))
             skipped, depth = name, 1
         elif name in _BLOCKS:
             end_line()
@@ -119,42 +129,76 @@ def text_lines(page: str) -> tuple[list[Line], set[int]]:
     return lines, teasers - titled
 
 
+class Part(NamedTuple):
+    """Lines without a dive between them."""
+
+    place: int
+    lines: list[Line]
+    #: The largest sum.
+    peak: int
+    after_footer: bool
+
+    def size(self) -> int:
+        return sum(len(line.text) for line in self.lines)
+
+
+def _with_short_parts(parts: list[Part], surge: int) -> list[Part]:
+    """Parts that reach ``surge``, all between them, and the headings and paragraphs next to them."""
+    found = [i for i, part in enumerate(parts) if part.peak >= surge]
+    if not found:
+        return [max(parts, key=Part.size)]
+
+    def prose(part: Part) -> bool:
+        return all(line.block in _PROSE for line in part.lines)
+
+    first, last = found[0], found[-1]
+    while first and prose(parts[first - 1]) and not parts[first].after_footer:
+        first -= 1
+    while last + 1 < len(parts) and prose(parts[last + 1]) and not parts[last + 1].after_footer:
+        last += 1
+    return parts[first:last + 1]
+
+
 def main_text(page: str | None, window: int = 3, surge: int = 80) -> str:
     """The article of one page, its blocks joined by an empty line.
 
     Lines are summed over ``window`` lines from each line on. Text begins where
     the sum reaches ``surge`` characters and ends where it dives to nothing: at
-    what was left out, and at the edges of <main> and <article>. If the longest
+    menus and the like, and at the edges of <main> and <article>. If the longest
     text lies in such an element, these edges bound the article and all between
-    them is kept; else the sums alone decide. Teasers are left out unless one
-    holds the longest text. A page whose sums never reach ``surge`` keeps the
-    part with the most text. Null, empty and text-free pages give an empty string.
+    them is kept; else the sums decide, and short parts between or next to the
+    text stay with it. Teasers are left out unless one holds the longest text. A
+    page whose sums never reach ``surge`` keeps the part with the most text.
+    Null, empty and text-free pages give an empty string.
     """
     lines, teasers = text_lines(page or "")
-    parts: list[tuple[int, list[str], int]] = []
+    parts: list[Part] = []
     dense: list[int] = []
+    after_footer = False
     for (place, empty), group in groupby(lines, lambda line: (line.place, not line.text)):
+        part = list(group)
         if empty:
+            after_footer = any(line.block == "footer" for line in part)
             continue
-        part = [line.text for line in group]
-        sums = [sum(map(len, part[i:i + window])) for i in range(len(part))]
-        if not parts or parts[-1][0] != place:
+        lengths = [len(line.text) for line in part]
+        sums = [sum(lengths[i:i + window]) for i in range(len(part))]
+        if not parts or parts[-1].place != place:
             dense.append(0)
-        dense[-1] += sum(len(text) for text, total in zip(part, sums) if total >= surge)
-        parts.append((place, part, max(sums)))
+        dense[-1] += sum(length for length, total in zip(lengths, sums) if total >= surge)
+        parts.append(Part(place, part, max(sums), after_footer))
+        after_footer = False
     if not parts:
         return ""
     # Text of one place counts together, whatever was left out within it.
-    places = [place for place, _ in groupby(parts, lambda part: part[0])]
-    longest = places[dense.index(max(dense))] if any(dense) else max(parts, key=lambda p: sum(map(len, p[1])))[0]
+    places = [place for place, _ in groupby(parts, lambda part: part.place)]
+    longest = places[dense.index(max(dense))] if any(dense) else max(parts, key=Part.size).place
     if longest not in teasers:
-        parts = [part for part in parts if part[0] not in teasers]
+        parts = [part for part in parts if part.place not in teasers]
     if longest and longest not in teasers:
-        kept = [part for part in parts if part[0]]
+        kept = [part for part in parts if part.place]
     else:
-        kept = ([part for part in parts if part[2] >= surge]
-                or [max(parts, key=lambda part: sum(map(len, part[1])))])
-    return "\n\n".join(text for _, part, _ in kept for text in part)
+        kept = _with_short_parts(parts, surge)
+    return "\n\n".join(line.text for part in kept for line in part.lines)
 
 
 def _main_texts(pages: pd.Series) -> pd.Series:

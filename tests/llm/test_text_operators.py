@@ -184,6 +184,12 @@ def test_main_text_keeps_a_page_of_teasers_and_a_marked_short_story():
     assert html.main_text(f"<ul>{links}</ul><article><h2>News</h2><p>{STORY[0]}</p></article>") == f"News\n\n{STORY[0].strip()}"
 
 
+def test_main_text_keeps_short_lines_beside_what_is_left_out():
+    page = ("<div>Site</div><nav>Home</nav><h1>Headline</h1><nav>Top / News</nav><div>By Ann</div><div class='share'>Share</div>"
+            f"<p>{STORY[0]}</p><div class='ad'>Buy</div><p>It ended well.</p><footer>x</footer><p>Made by us</p>")
+    assert html.main_text(page).split("\n\n") == ["Headline", "By Ann", STORY[0].strip(), "It ended well."]
+
+
 def test_repeat_figures_match_brute_force():
     rng = random.Random(2)
     for _ in range(50):
