@@ -10,6 +10,7 @@ default). Each returns its output table as read after the stream stopped.
 from __future__ import annotations
 
 import datetime
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,9 +19,10 @@ from pyspark.sql.utils import AnalysisException
 from cadenza.operators.dedup import latest_per_key
 from cadenza.operators.sequences import micros, sessions_by_gap
 from cadenza.session import work_dir
+from cadenza.sources.schemas import SCHEMAS
 from cadenza.sources.snapshots import SnapshotTable
 from cadenza.sources.store import CURRENT_VIEWS_SQL, Store, as_store
-from cadenza.streaming.feeds import foreach_batch, read_feed
+from cadenza.streaming.feeds import foreach_batch, read_feed, read_feed_paths, read_files, schema_problem
 
 
 def _work(spark: SparkSession, work: str | None, name: str) -> str:
@@ -129,24 +131,39 @@ def _line_problem() -> F.Column:
 
 def stream_ingest_invoice_lines(spark: SparkSession, source: str | Store, work: str | None = None,
                                 files_per_batch: int | None = None) -> DataFrame:
-    """Ingest the invoice-line feed: read with the declared schema (files
-    that do not match it are skipped), ingest each invoice_line_id once,
-    write invalid lines with their reason to a quarantine table and append
-    valid ones to the lines table. Each micro-batch writes its own folder,
-    overwritten if the batch is replayed, so a restart neither loses nor
-    repeats lines. Columns: invoice_line_id, invoice_id, track_id, unit_price, quantity."""
+    """Ingest the invoice-line feed: reject files that do not match the
+    declared schema and list them with the reason in a table, ingest each
+    invoice_line_id once, write invalid lines with their reason to a
+    quarantine table and append valid ones to the lines table. A file that
+    can't be read fails its micro-batch, which the next run repeats. Each
+    micro-batch writes its own folders, overwritten if the batch is replayed,
+    so a restart neither loses nor repeats lines.
+    Columns: invoice_line_id, invoice_id, track_id, unit_price, quantity."""
     work = _work(spark, work, "ingest_lines")
-    stream = read_feed(spark, source, "invoice_line", files_per_batch, reject_mismatched=True)
-    stream = stream.dropDuplicates(["invoice_line_id"])
+    schema = SCHEMAS["invoice_line"]
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        flagged = batch.withColumn("reason", _line_problem())
-        flagged.filter(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(
-            f"{work}/lines/batch={batch_id}")
-        flagged.filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(
-            f"{work}/quarantine/batch={batch_id}")
+    def append(rows: DataFrame, table: str, batch_id: int) -> None:
+        # Copies of a line are identical, so all of them go to the same table.
+        fresh = rows.dropDuplicates(["invoice_line_id"])
+        if batch_id:
+            stored = (spark.read.schema("invoice_line_id bigint, batch bigint").parquet(f"{work}/{table}")
+                      .filter(F.col("batch") < batch_id))
+            fresh = fresh.join(stored, "invoice_line_id", "left_anti")
+        fresh.write.mode("overwrite").parquet(f"{work}/{table}/batch={batch_id}")
 
-    foreach_batch(stream, handle, f"{work}/checkpoint")
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        paths = [row["path"] for row in batch.collect()]
+        with ThreadPoolExecutor(16) as pool:
+            problems = list(pool.map(lambda path: schema_problem(spark, path, schema), paths))
+        rejected = [(path, problem) for path, problem in zip(paths, problems) if problem]
+        spark.createDataFrame(rejected, "path string, reason string").write.mode("overwrite").parquet(
+            f"{work}/rejected/batch={batch_id}")
+        lines = read_files(spark, [path for path, problem in zip(paths, problems) if not problem], schema)
+        flagged = lines.withColumn("reason", _line_problem())
+        append(flagged.filter(F.col("reason").isNull()).drop("reason"), "lines", batch_id)
+        append(flagged.filter(F.col("reason").isNotNull()), "quarantine", batch_id)
+
+    foreach_batch(read_feed_paths(spark, source, "invoice_line", files_per_batch), handle, f"{work}/checkpoint")
     return spark.read.parquet(f"{work}/lines").drop("batch")
 
 

@@ -76,6 +76,36 @@ def test_stream_ingest_rejects_mismatched_files_and_quarantines(spark, scratch):
     assert reasons == ["nonpositive_quantity", "null_track"]
 
 
+def test_stream_ingest_lists_rejected_files_and_repeats_failed_reads(spark, scratch):
+    lines = [{"invoice_line_id": i, "invoice_id": 1, "track_id": 1, "unit_price": Decimal("0.99"), "quantity": 1}
+             for i in range(3)]
+    for line, name in zip(lines, "abc"):
+        _write_feed(spark, scratch, "invoice_line", [lines[0], line], name)
+    feed, work = f"{scratch}/feed", f"{scratch}/w"
+    # Made-up files that the ingest must reject: one without prices, one that isn't Parquet.
+    spark.createDataFrame([(9, 1, 1, 1)], "invoice_line_id long, invoice_id long, track_id long, quantity int").coalesce(
+        1).write.parquet(f"{scratch}/_bad")
+    part = [f for f in os.listdir(f"{scratch}/_bad") if f.endswith(".parquet")][0]
+    os.replace(f"{scratch}/_bad/{part}", f"{feed}/no[price].parquet")
+    with open(f"{feed}/text.parquet", "w") as file:
+        file.write("not a table")
+    # Data deliberately damaged for the test, as if a read had failed: the footer is sound, the pages are not.
+    name = sorted(f for f in os.listdir(feed) if f.startswith("c"))[0]
+    with open(f"{feed}/{name}", "rb") as file:
+        sound = file.read()
+    with open(f"{feed}/{name}", "r+b") as file:
+        file.seek(4)
+        file.write(b"\xff" * 60)
+    with pytest.raises(Exception):
+        jobs.stream_ingest_invoice_lines(spark, feed, work=work, files_per_batch=2)
+    with open(f"{feed}/{name}", "wb") as file:
+        file.write(sound)
+    out = jobs.stream_ingest_invoice_lines(spark, feed, work=work, files_per_batch=2)
+    assert sorted(r["invoice_line_id"] for r in out.collect()) == [0, 1, 2]
+    rejected = {os.path.basename(r["path"]): r["reason"] for r in spark.read.parquet(f"{work}/rejected").collect()}
+    assert rejected == {"no[price].parquet": "no unit_price", "text.parquet": "not a Parquet file"}
+
+
 def test_merge_feed_resumes_and_is_idempotent(spark, scratch):
     store = make_store(spark, hand_rows())
     table = f"{scratch}/invoices"
