@@ -7,7 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.plans import affinity, approx, customers, geography, quality, retention, sales
+from cadenza.plans import (affinity, approx, customers, geography, learning, payments, quality, retention,
+                           sales, segments)
 from cadenza.session import work_dir
 from cadenza.sources.store import Store, as_store
 
@@ -35,69 +36,92 @@ def customer_profile(spark: SparkSession, source: str | Store, days: int = 180,
     return spark.read.parquet(output)
 
 
-# Analyses the report runs, with their default parameters.
-ANALYSES: list[tuple[str, Callable[[SparkSession, Store], DataFrame]]] = [
-    ("top_tracks", sales.top_tracks),
-    ("top_artist_genres", sales.top_artist_genres),
-    ("top_tracks_and_artist", sales.top_tracks_and_artist),
-    ("genre_sales_share", sales.genre_sales_share),
-    ("top_artists_by_revenue", sales.top_artists_by_revenue),
-    ("genre_sales_rank", sales.genre_sales_rank),
-    ("top_albums", sales.top_albums),
-    ("top_genre_per_country", sales.top_genre_per_country),
-    ("top_artist_per_country", sales.top_artist_per_country),
-    ("genre_share_by_country", sales.genre_share_by_country),
-    ("top_tracks_per_country", sales.top_tracks_per_country),
-    ("monthly_genre_revenue", sales.monthly_genre_revenue),
-    ("customers_by_country", geography.customers_by_country),
-    ("revenue_by_geography", geography.revenue_by_geography),
-    ("top_customers_per_country", geography.top_customers_per_country),
-    ("country_spend", geography.country_spend),
-    ("country_spend_corrected", geography.country_spend_corrected),
-    ("country_concentration", geography.country_concentration),
-    ("revenue_rollup_geography", geography.revenue_rollup_geography),
-    ("monthly_revenue_by_country", geography.monthly_revenue_by_country),
-    ("billing_vs_home_country", geography.billing_vs_home_country),
-    ("top_track_per_customer", customers.top_track_per_customer),
-    ("purchase_profile", customers.purchase_profile),
-    ("multi_genre_customers", customers.multi_genre_customers),
-    ("cohort_habits", customers.cohort_habits),
-    ("cohort_habits_corrected", customers.cohort_habits_corrected),
-    ("customer_rfm_scores", customers.customer_rfm_scores),
-    ("spend_deciles", customers.spend_deciles),
-    ("cohort_retention", customers.cohort_retention),
-    ("customer_top_genre", customers.customer_top_genre),
-    ("purchase_gaps", customers.purchase_gaps),
-    ("churn_rate", retention.churn_rate),
-    ("inactive_customers", retention.inactive_customers),
-    ("inactive_customers_corrected", retention.inactive_customers_corrected),
-    ("churn_risk_profile", retention.churn_risk_profile),
-    ("customer_ltv", retention.customer_ltv),
-    ("regional_churn", retention.regional_churn),
-    ("vip_churn", retention.vip_churn),
-    ("ltv_band_churn", retention.ltv_band_churn),
-    ("churned_vs_active", retention.churned_vs_active),
-    ("churn_rate_by_quarter", retention.churn_rate_by_quarter),
-    ("duplicate_track_ids", quality.duplicate_track_ids),
-    ("null_playlist_rows", quality.null_playlist_rows),
-    ("null_artist_rows", quality.null_artist_rows),
-    ("duplicate_keys_all_tables", quality.duplicate_keys_all_tables),
-    ("orphan_references", quality.orphan_references),
-    ("invoice_total_mismatch", quality.invoice_total_mismatch),
-    ("clean_shopper", quality.clean_shopper),
-    ("duplicate_customers_by_email", quality.duplicate_customers_by_email),
-    ("late_invoice_report", quality.late_invoice_report),
-    ("genre_pairs", affinity.genre_pairs),
-    ("artist_pairs", affinity.artist_pairs),
-    ("album_pairs", affinity.album_pairs),
-    ("track_pairs", affinity.track_pairs),
-    ("genre_pair_lift", affinity.genre_pair_lift),
-    ("cross_sell_partner", affinity.cross_sell_partner),
-    ("basket_size_distribution", affinity.basket_size_distribution),
-    ("approx_buyers_by_country", approx.approx_buyers_by_country),
-    ("approx_invoice_total_quantiles", approx.approx_invoice_total_quantiles),
-    ("heavy_hitter_tracks", approx.heavy_hitter_tracks),
-]
+#: Every store analysis by name. Jobs that change or maintain tables are not analyses.
+ANALYSES: dict[str, Callable[[SparkSession, str | Store], DataFrame]] = {
+    fn.__name__: fn for fn in (
+        sales.top_tracks,
+        sales.top_artist_genres,
+        sales.top_tracks_and_artist,
+        sales.genre_sales_share,
+        sales.top_artists_by_revenue,
+        sales.genre_sales_rank,
+        sales.top_albums,
+        sales.top_genre_per_country,
+        sales.top_artist_per_country,
+        sales.genre_share_by_country,
+        sales.top_tracks_per_country,
+        sales.monthly_genre_revenue,
+        sales.country_genre_pivot,
+        sales.price_realisation,
+        geography.customers_by_country,
+        geography.revenue_by_geography,
+        geography.top_customers_per_country,
+        geography.country_spend,
+        geography.country_spend_corrected,
+        geography.country_concentration,
+        geography.revenue_rollup_geography,
+        geography.monthly_revenue_by_country,
+        geography.billing_vs_home_country,
+        customers.top_track_per_customer,
+        customers.purchase_profile,
+        customers.multi_genre_customers,
+        customers.cohort_habits,
+        customers.cohort_habits_corrected,
+        customers.customer_rfm_scores,
+        customers.spend_deciles,
+        customers.cohort_retention,
+        customers.customer_top_genre,
+        retention.churn_rate,
+        retention.inactive_customers,
+        retention.inactive_customers_corrected,
+        retention.churn_risk_profile,
+        retention.customer_ltv,
+        retention.regional_churn,
+        retention.vip_churn,
+        retention.ltv_band_churn,
+        retention.campaign_targets,
+        retention.churned_vs_active,
+        retention.churn_rate_by_quarter,
+        quality.duplicate_track_ids,
+        quality.null_playlist_rows,
+        quality.null_artist_rows,
+        quality.data_quality_audit,
+        quality.duplicate_keys_all_tables,
+        quality.orphan_references,
+        quality.invoice_total_mismatch,
+        quality.invalid_line_values,
+        quality.clean_shopper,
+        quality.duplicate_customers_by_email,
+        quality.late_invoice_report,
+        affinity.genre_pairs,
+        affinity.artist_pairs,
+        affinity.album_pairs,
+        affinity.affinity_report,
+        affinity.track_pairs,
+        affinity.genre_pair_lift,
+        affinity.frequent_genre_sets,
+        affinity.cross_sell_partner,
+        affinity.genre_co_purchase_components,
+        affinity.artist_co_purchase_rank,
+        affinity.basket_size_distribution,
+        customers.purchase_gaps,
+        approx.approx_buyers_by_country,
+        approx.approx_invoice_total_quantiles,
+        approx.heavy_hitter_tracks,
+        approx.stratified_invoice_sample,
+        learning.customer_segments_kmeans,
+        learning.churn_prediction,
+        learning.spend_forecast,
+        learning.track_recommendations,
+        sales.revenue_by_media_type,
+        retention.revenue_growth_drivers,
+        segments.customer_demographics,
+        segments.customer_risk_segments,
+        payments.payment_reconciliation,
+        payments.payment_method_habits,
+        customer_profile,
+    )
+}
 
 
 def store_analysis_report(spark: SparkSession, source: str | Store, output: str | None = None) -> DataFrame:
@@ -107,7 +131,7 @@ def store_analysis_report(spark: SparkSession, source: str | Store, output: str
     store = as_store(spark, source)
     output = (output or work_dir(spark, "store_report")).rstrip("/")
     parts = []
-    for name, fn in ANALYSES:
+    for name, fn in ANALYSES.items():
         path = f"{output}/{name}"
         fn(spark, store).write.mode("errorifexists").parquet(path)
         parts.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"))
