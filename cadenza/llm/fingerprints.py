@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cadenza.llm.tables import read_table
+from cadenza.session import work_dir
 
 _PAIRED = 0x100000001
 _FIRST = -(1 << 63)
@@ -76,6 +77,22 @@ def near_fingerprints(queries: DataFrame, fingerprints: DataFrame, radius: int =
             .select("query", "fingerprint", distance.alias("distance")).filter(F.col("distance") <= radius).distinct())
 
 
+def with_near_counts(rows: DataFrame, column: str, searched: Column, radius: int = 3) -> DataFrame:
+    """Add ``n_near``: how many other fingerprints in ``column`` differ in at most ``radius`` bits.
+
+    Equal fingerprints count once. Rows that aren't ``searched`` get null. The
+    rows are written to the session's shared folder, as they are read again.
+    """
+    folder = work_dir(rows.sparkSession, "fingerprints")
+    rows.write.parquet(folder)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    queries, table = stored.filter(searched), stored.select(F.col(column).alias("fingerprint"))
+    near = near_fingerprints(queries.select(F.col(column).alias("fingerprint")), table, radius)
+    counts = near.groupBy(F.col("query").alias(column)).agg((F.count("*") - 1).alias("n_near"))
+    return (queries.join(counts, column, "left").select(*rows.columns, "n_near")
+            .union(stored.filter(~searched).withColumn("n_near", F.lit(None).cast("long"))))
+
+
 def with_next_text(documents: DataFrame, rows_per_range: int = 250, most_ranges: int = 100_000) -> DataFrame:
     """Each document with the text of the next one by ``doc_id``; the first follows the last.
 
@@ -111,7 +128,8 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of every document and of an edited copy, and how alike they are.
 
     In the copy the last half of the characters gives way to the first as many
-    of the next document.
+    of the next document. For documents whose id is divisible by 50, ``n_near``
+    is the number of other fingerprints in the table within three bits.
     """
     rows = with_next_text(read_table(spark, folder, "documents"))
     half = F.floor(F.length("text") / 2).cast("int")
@@ -129,9 +147,10 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     def digits(value: Column) -> Column:
         return F.lpad(F.lower(F.hex(value)), 16, "0")
 
-    return (prints.select("*", copy.alias("_copy"), following.alias("_following"))
+    found = (prints.select("*", copy.alias("_copy"), following.alias("_following"))
             .filter("_version = 0 and not _visits")
             .select("doc_id", "n_chars", "edited_sha256", digits(own).alias("fingerprint"),
                     digits(F.col("_copy")).alias("edited_fingerprint"),
                     likeness(own, F.col("_copy")).alias("near_edited"),
-                    likeness(own, F.col("_following")).alias("near_next")))
+                    likeness(own, F.col("_following")).alias("near_next"), own.alias("_own")))
+    return with_near_counts(found, "_own", F.coalesce(F.col("doc_id") % 50 == 0, F.lit(False))).drop("_own")

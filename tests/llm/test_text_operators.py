@@ -123,6 +123,15 @@ def test_block_tables_find_all_near_fingerprints(spark):
     assert found == {(a, b) for a in values for b in values if (a ^ b).bit_count() <= 3}
 
 
+def test_fingerprints_of_a_table_count_their_near_ones(spark, data_dir):
+    rows = fingerprints.document_fingerprints(spark, f"{data_dir}/sf0.001").collect()
+    values = {int(r["fingerprint"], 16) for r in rows}
+    for r in rows:
+        near = sum((int(r["fingerprint"], 16) ^ v).bit_count() <= 3 for v in values) - 1
+        assert r["n_near"] == (near if r["doc_id"] is not None and r["doc_id"] % 50 == 0 else None)
+    assert any(r["n_near"] is not None for r in rows)
+
+
 def test_next_texts_cross_ranges(spark):
     rows = spark.createDataFrame([(i * 3, str(i)) for i in range(50)], "doc_id long, text string")
     found = fingerprints.with_next_text(rows, rows_per_range=7).filter("not _visits").collect()
