@@ -154,7 +154,7 @@ def near_words(vocabulary: DataFrame, index_letters: int = 1_000_000, most_shari
     return found.select(*original, "near_n").distinct()
 
 
-def word_counts(documents: DataFrame, shortest: int = 1, most_held: int = 300_000) -> DataFrame:
+def word_counts(documents: DataFrame, shortest: int = 1, most_held: int = 100_000) -> DataFrame:
     """Occurrences (word, n) of all words of at least ``shortest`` letters in the ``text`` column.
 
     A word is a run of letters of the Latin-1 alphabet, A to Z lower-cased. A
@@ -169,8 +169,8 @@ def word_counts(documents: DataFrame, shortest: int = 1, most_held: int = 300_00
                                               ["word", "n"])
 
         for batch in batches:
-            for text in batch["text"].to_pylist():
-                for word in (text or "").encode("latin-1", "replace").translate(_LETTERS).split():
+            for text in batch["text"]:  # one at a time, so that texts are not held twice
+                for word in (text.as_py() or "").encode("latin-1", "replace").translate(_LETTERS).split():
                     if len(word) >= shortest:
                         held[word] = held.get(word, 0) + 1
                 if len(held) > most_held:
