@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -100,8 +101,8 @@ class SuffixRanks:
 
 def _near_in_index(table: pa.Table) -> pa.Table:
     """Near words (word, near, near_n) in one index; rows with a ``half`` are looked up, the others are indexed."""
-    words = dict(zip(*(table.filter(pa.compute.is_null(table["half"]))[c].to_pylist() for c in ("text", "n"))))
-    asked = table.filter(pa.compute.is_valid(table["half"])).group_by(["text", "half"]).aggregate([]).to_pydict()
+    words = dict(zip(*(table.filter(pc.is_null(table["half"]))[c].to_pylist() for c in ("text", "n"))))
+    asked = table.filter(pc.is_valid(table["half"])).group_by(["text", "half"]).aggregate([]).to_pydict()
     found: list[tuple[str, str, int]] = []
     if words:
         indexed = list(words)
