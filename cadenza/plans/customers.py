@@ -19,7 +19,8 @@ from cadenza.functions.dates import day_diff, month_start, months_before
 from cadenza.functions.money import mean2, percent, percent_sql, ratio_sql, round2
 from cadenza.functions.text import full_name
 from cadenza.operators.ranking import equal_groups
-from cadenza.plans.lines import genres, shopper_lines, sum_revenue, sum_units
+from cadenza.operators.skew import spread_join
+from cadenza.plans.lines import customer_tracks, frequent_tracks, genres
 from cadenza.sources.store import CURRENT_VIEWS_SQL, Store, as_store
 
 
@@ -33,10 +34,11 @@ def top_track_per_customer(spark: SparkSession, source: str | Store) -> DataFram
     """Exactly one most-bought track per buying customer by units; ties by
     track_id ascending. Columns: customer_id, track_name, total_quantity_sold."""
     store = as_store(spark, source)
-    units = (shopper_lines(store).groupBy("customer_id", "track_id").agg(sum_units("units"))
-             .join(store.tracks().select("track_id", F.col("name").alias("track_name")), "track_id"))
+    units = spread_join(customer_tracks(store), store.tracks().select("track_id", F.col("name").alias("track_name")),
+                        "track_id", "customer_id", frequent_tracks(store))
     best = F.max(F.struct(F.col("units"), (-F.col("track_id")).alias("neg_id"), "track_name"))
     return (units.groupBy("customer_id").agg(best.alias("b"))
+            .join(store.shoppers().select("customer_id"), "customer_id")
             .select("customer_id", F.col("b.track_name").alias("track_name"),
                     F.col("b.units").alias("total_quantity_sold")))
 
@@ -60,12 +62,11 @@ def multi_genre_customers(spark: SparkSession, source: str | Store, min_genres:
     """Customers who bought tracks of at least ``min_genres`` distinct genre
     ids. Columns: customer_id, customer_name, genre_count."""
     store = as_store(spark, source)
-    bought = shopper_lines(store, "first_name", "last_name").select(
-        "customer_id", "track_id").distinct()
-    per_genre = (bought.join(store.tracks().select("track_id", "genre_id"), "track_id")
-                 .join(genres(store).select("genre_id"), "genre_id")
-                 .select("customer_id", "genre_id").distinct())
-    counts = (per_genre.groupBy("customer_id").agg(F.count(F.lit(1)).alias("genre_count"))
+    known = store.tracks().select("track_id", "genre_id").join(genres(store).select("genre_id"), "genre_id")
+    bought = spread_join(customer_tracks(store), known, "track_id", "customer_id", frequent_tracks(store))
+    # A customer's set is no larger than the genre table, and sets are merged before the shuffle.
+    counts = (bought.groupBy("customer_id")
+              .agg(F.size(F.collect_set("genre_id")).cast("bigint").alias("genre_count"))
               .filter(F.col("genre_count") >= min_genres))
     return (counts.join(store.shoppers().select("customer_id", "first_name", "last_name"),
                         "customer_id")
@@ -227,11 +228,9 @@ def customer_top_genre(spark: SparkSession, source: str | Store) -> DataFrame:
     genre_id) and its share of the customer's revenue over all genres.
     Columns: customer_id, genre_id, genre_name, revenue, share_percent."""
     store = as_store(spark, source)
-    lines = store.lines().join(
-        store.invoices().filter(F.col("customer_id").isNotNull())
-        .select("invoice_id", "customer_id"), "invoice_id")
-    per_genre = (lines.groupBy("customer_id", "track_id").agg(sum_revenue("revenue"))
-                 .join(store.tracks().select("track_id", "genre_id"), "track_id")
+    sold = customer_tracks(store).withColumnRenamed("total_sales", "revenue")
+    per_genre = (spread_join(sold, store.tracks().select("track_id", "genre_id"), "track_id", "customer_id",
+                             frequent_tracks(store))
                  .join(genres(store), "genre_id")
                  .groupBy("customer_id", "genre_id", "genre_name")
                  .agg(F.sum("revenue").cast("decimal(38,2)").alias("revenue")))

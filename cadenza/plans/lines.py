@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cadenza.functions.money import money
+from cadenza.operators.skew import frequent_keys
 from cadenza.sources.store import Store
 
 
@@ -41,14 +43,32 @@ def invoice_lines(store: Store, *invoice_cols: str) -> DataFrame:
     return store.lines().join(invoices, "invoice_id")
 
 
-def shopper_lines(store: Store, *shopper_cols: str, invoice_cols: tuple[str, ...] = ()) -> DataFrame:
-    """Current lines joined to invoice and to the invoice's current shopper,
-    keeping ``shopper_cols`` and ``invoice_cols``. Lines whose invoice or
-    shopper is missing drop (inner joins)."""
-    shoppers = store.shoppers().select("customer_id", *shopper_cols)
-    invoices = store.invoices().select("invoice_id", "customer_id", *invoice_cols)
-    buyers = invoices.join(shoppers, "customer_id")
-    return store.lines().join(buyers, "invoice_id")
+def customer_tracks(store: Store) -> DataFrame:
+    """What each customer bought: one row per customer and track, however many
+    invoices an account has. Customers need not have a shopper row.
+    Columns: customer_id, track_id, units, total_sales."""
+    def build() -> DataFrame:
+        invoices = store.invoices().select("invoice_id", "customer_id").filter(F.col("customer_id").isNotNull())
+        return store.lines().join(invoices, "invoice_id").groupBy("customer_id", "track_id").agg(
+            sum_units(), sum_revenue())
+
+    return store.shared("customer_tracks", build)
+
+
+def country_tracks(store: Store, homes: Column | None = None) -> DataFrame:
+    """Revenue per home country of the customer and track, over the shoppers
+    that ``homes`` selects. Columns: country, track_id, total_sales."""
+    shoppers = store.shoppers().select("customer_id", "country")
+    if homes is not None:
+        shoppers = shoppers.filter(homes)
+    return (customer_tracks(store).join(shoppers, "customer_id").groupBy("country", "track_id")
+            .agg(money(F.sum("total_sales")).alias("total_sales")))
+
+
+def frequent_tracks(store: Store) -> DataFrame:
+    """Tracks on so many lines that a join by track must spread them."""
+    return store.shared("frequent_tracks", lambda: frequent_keys(
+        store.raw("invoice_line").select("track_id"), "track_id"))
 
 
 def track_dims(store: Store) -> DataFrame:

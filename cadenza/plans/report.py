@@ -129,6 +129,7 @@ def store_analysis_report(spark: SparkSession, source: str | Store, output: str
     database and write each result to ``<output>/<analysis>``.
     Returns one row per analysis: analysis, path, rows (as written)."""
     store = as_store(spark, source)
+    store.share = True
     output = (output or work_dir(spark, "store_report")).rstrip("/")
     parts = []
     for name, fn in ANALYSES.items():

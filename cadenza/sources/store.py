@@ -18,12 +18,13 @@ view twice lets Spark reuse the exchange instead of scanning twice.
 from __future__ import annotations
 
 import os
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.operators.dedup import latest_per_key, one_per_key, one_per_key_max
+from cadenza.session import work_dir
 from cadenza.sources.schemas import SCHEMAS, check_schema
 
 
@@ -39,6 +40,8 @@ class Store:
         self.database = database
         self._raw: dict[str, DataFrame] = dict(tables or {})
         self._views: dict[str, DataFrame] = {}
+        #: Store the intermediate tables that several analyses use. Worth its cost if more than one will run.
+        self.share = False
 
     @classmethod
     def from_path(cls, spark: SparkSession, path: str) -> Store:
@@ -91,6 +94,20 @@ class Store:
             self._views[name] = build()
         return self._views[name]
 
+    def stored(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """The table that ``build`` describes, written at its first use to a new
+        folder under the session's shared folder and read from there."""
+        def write() -> DataFrame:
+            rows, path = build(), work_dir(self.spark, name)
+            rows.write.parquet(path)
+            return self.spark.read.schema(rows.schema).parquet(path)
+
+        return self._view(name, write)
+
+    def shared(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """``stored`` if several analyses ``share`` this store, else the plain query."""
+        return self.stored(name, build) if self.share else build()
+
     def invoices(self) -> DataFrame:
         return self._view("invoice", lambda: latest_per_key(
             self.raw("invoice"), ["invoice_id"], "loaded_at"))
