@@ -14,11 +14,11 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from cadenza.operators.dedup import latest_per_key
 from cadenza.operators.sequences import micros, sessions_by_gap
 from cadenza.session import work_dir
+from cadenza.sources.changes import ChangeTable
 from cadenza.sources.schemas import SCHEMAS
 from cadenza.sources.snapshots import SnapshotTable
 from cadenza.sources.store import CURRENT_VIEWS_SQL, Store, as_store
@@ -58,44 +58,49 @@ def stream_invoice_dedup(spark: SparkSession, source: str | Store, work: str | N
     return spark.read.parquet(f"{work}/invoices").drop("batch")
 
 
+def _changed_groups(invoices: ChangeTable, batch_id: int, group: str, version: str) -> tuple[DataFrame, DataFrame]:
+    """The values of ``group`` that a micro-batch of invoices may change, and the invoices that count for them.
+
+    An invoice can have versions in several batches and groups; the one with the
+    greatest ``version`` counts. Groups of all its versions are rebuilt, so that
+    an invoice that moves leaves its old group."""
+    rows = invoices.rows()
+    arrived = rows.filter(F.col("batch") == batch_id).select("invoice_id").distinct()
+    touched = rows.join(arrived, "invoice_id", "left_semi").select(group).distinct()
+    versions = rows.join(rows.join(touched, group, "left_semi").select("invoice_id").distinct(), "invoice_id", "left_semi")
+    counted = latest_per_key(versions.drop("batch"), ["invoice_id"], version)
+    return touched, counted.join(touched, group, "left_semi")
+
+
 def stream_customer_last_purchase(spark: SparkSession, source: str | Store, work: str | None = None,
                                   files_per_batch: int | None = None) -> DataFrame:
     """Keep each customer's first and latest purchase and invoice count
-    current as invoices stream in, in any order and with late rows; an
-    invoice_id counts once per customer however often it arrives.
+    current as invoices stream in, in any order and with late rows.
 
-    The state is one row per (customer_id, invoice_id) with its earliest and
-    latest invoice_date; after every micro-batch it absorbs the batch, and
-    the customers the batch touched are recomputed and upserted.
+    Of an invoice's rows with a customer the one loaded last counts, so an
+    invoice counts once, and one that moves to another customer revises both.
+    After every micro-batch the customers it touched are rebuilt and written;
+    a customer left without invoices has no row in the result.
     Columns: customer_id, first_purchase, last_purchase, invoices."""
     work = _work(spark, work, "customer_last_purchase")
-    seen = SnapshotTable(spark, f"{work}/invoices")
-    table = SnapshotTable(spark, f"{work}/customers")
+    seen = ChangeTable(spark, f"{work}/invoices", "invoice_id bigint, customer_id bigint, "
+                                                  "invoice_date timestamp_ntz, loaded_at timestamp_ntz")
+    table = ChangeTable(spark, f"{work}/customers", "customer_id bigint, first_purchase timestamp_ntz, "
+                                                    "last_purchase timestamp_ntz, invoices bigint")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        label = str(batch_id)
-        rows = (batch.filter(F.col("customer_id").isNotNull())
-                .groupBy("customer_id", "invoice_id")
-                .agg(F.min("invoice_date").alias("first"), F.max("invoice_date").alias("last")))
-        if label not in seen.committed():
-            state = seen.current()
-            both = rows if state is None else state.unionByName(rows)
-            seen.commit(both.groupBy("customer_id", "invoice_id")
-                        .agg(F.min("first").alias("first"), F.max("last").alias("last")), [label])
-        if label in table.committed():
-            return
-        touched = rows.select("customer_id").distinct()
-        rebuilt = (seen.current().join(touched, "customer_id", "left_semi").groupBy("customer_id")
-                   .agg(F.min("first").alias("first_purchase"), F.max("last").alias("last_purchase"),
-                        F.count(F.lit(1)).alias("invoices")))
-        old = table.current()
-        kept = rebuilt if old is None else old.join(touched, "customer_id", "left_anti").unionByName(rebuilt)
-        table.commit(kept, [label])
+        rows = batch.filter(F.col("customer_id").isNotNull()).select(
+            "invoice_id", "customer_id", "invoice_date", "loaded_at")
+        seen.append(latest_per_key(rows, ["invoice_id"], "loaded_at"), batch_id)
+        touched, invoices = _changed_groups(seen, batch_id, "customer_id", "loaded_at")
+        rebuilt = invoices.groupBy("customer_id").agg(
+            F.min("invoice_date").alias("first_purchase"), F.max("invoice_date").alias("last_purchase"),
+            F.count(F.lit(1)).alias("invoices"))
+        table.append(touched.join(rebuilt, "customer_id", "left").fillna({"invoices": 0}), batch_id)
 
     foreach_batch(read_feed(spark, source, "invoice", files_per_batch), handle, f"{work}/checkpoint")
-    current = table.current()
-    return current if current is not None else spark.createDataFrame(
-        [], "customer_id bigint, first_purchase timestamp_ntz, last_purchase timestamp_ntz, invoices bigint")
+    return table.current("customer_id").filter("invoices > 0").select(
+        "customer_id", "first_purchase", "last_purchase", "invoices")
 
 
 def stream_genre_revenue(spark: SparkSession, source: str | Store, work: str | None = None,
@@ -169,64 +174,43 @@ def stream_ingest_invoice_lines(spark: SparkSession, source: str | Store, work:
 
 def stream_daily_revenue(spark: SparkSession, source: str | Store, work: str | None = None,
                          lateness: datetime.timedelta = datetime.timedelta(days=2),
-                         files_per_batch: int | None = None, feed_complete: bool = True) -> DataFrame:
+                         files_per_batch: int | None = None) -> DataFrame:
     """Daily invoice revenue by invoice_date from the invoice stream.
 
     A row is on time when loaded_at - invoice_date <= ``lateness``; late rows
     go to a side table and never change a day. Per invoice_id only its
-    earliest-loaded on-time row counts. The feed arrives in loaded_at order,
-    so a day is final once the stream has passed its end plus ``lateness``;
-    final days are appended to the output then. When ``feed_complete`` says
-    nothing more will arrive, the days still open are emitted at the end.
+    earliest-loaded on-time row counts. After every micro-batch the days it
+    changed are written with their result so far. The feed arrives in loaded_at
+    order, so a day can no longer change once the stream has passed its end plus
+    ``lateness``; it is then marked as final in the stored table ``days``.
+    Reading a feed in several runs gives the same days as one run.
     Columns: day, invoices, revenue.
     """
     work = _work(spark, work, "daily_revenue")
-    counted = SnapshotTable(spark, f"{work}/counted")
-    emitted = SnapshotTable(spark, f"{work}/emitted")
-    late_gap = F.lit(lateness)
-    one_day = F.expr("INTERVAL 1 DAY")
-
-    def day_totals(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("day").agg(F.count(F.lit(1)).alias("invoices"),
-                                       F.sum("total").cast("decimal(38,2)").alias("revenue"))
-
-    def emit(until: F.Column | None, label: str) -> None:
-        state = counted.current()
-        if state is None or label in emitted.committed():
-            return
-        done = emitted.current()
-        ready = state if until is None else state.filter(F.col("day") + one_day + late_gap < until)
-        if done is not None:
-            ready = ready.join(done.select("day"), "day", "left_anti")
-        out = day_totals(ready)
-        out.write.mode("overwrite").parquet(f"{work}/days/batch={label}")
-        days = out.select("day") if done is None else done.select("day").unionByName(out.select("day"))
-        emitted.commit(days.distinct(), [label])
+    seen = ChangeTable(spark, f"{work}/invoices", "invoice_id bigint, day timestamp_ntz, total decimal(10,2), earliest bigint")
+    days = ChangeTable(spark, f"{work}/days", "day timestamp_ntz, invoices bigint, revenue decimal(38,2), "
+                                              "is_final boolean, seen_until timestamp_ntz")
+    on_time = (F.col("loaded_at") - F.col("invoice_date")) <= F.lit(lateness)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        label = str(batch_id)
-        on_time = (F.col("loaded_at") - F.col("invoice_date")) <= late_gap
-        batch.filter(~on_time).write.mode("overwrite").parquet(f"{work}/late/batch={label}")
-        if label not in counted.committed():
-            fresh = (batch.filter(on_time)
-                     .select("invoice_id", F.date_trunc("day", "invoice_date").cast("timestamp_ntz").alias("day"),
-                             "total", F.negative(micros("loaded_at"))
-                             .alias("_order"), "loaded_at"))
-            state = counted.current()
-            both = fresh if state is None else state.unionByName(fresh)
-            counted.commit(latest_per_key(both, ["invoice_id"], "_order"), [label])
-        seen = batch.agg(F.max("loaded_at")).first()[0]
-        if seen is not None:
-            emit(F.lit(seen), label)
-
-    stream = read_feed(spark, source, "invoice", files_per_batch)
-    foreach_batch(stream, handle, f"{work}/checkpoint")
-    if feed_complete:
-        emit(None, "end")
-    try:
-        return spark.read.parquet(f"{work}/days").drop("batch")
-    except AnalysisException:
-        return spark.createDataFrame([], "day timestamp_ntz, invoices bigint, revenue decimal(38,2)")
+        batch.filter(~on_time).write.mode("overwrite").parquet(f"{work}/late/batch={batch_id}")
+        rows = batch.filter(on_time).select(
+            "invoice_id", F.date_trunc("day", "invoice_date").cast("timestamp_ntz").alias("day"), "total",
+            F.negative(micros("loaded_at")).alias("earliest"))
+        seen.append(latest_per_key(rows, ["invoice_id"], "earliest"), batch_id)
+        touched, invoices = _changed_groups(seen, batch_id, "day", "earliest")
+        rebuilt = touched.join(invoices.groupBy("day").agg(
+            F.count(F.lit(1)).alias("invoices"), F.sum("total").cast("decimal(38,2)").alias("revenue")), "day", "left")
+        earlier = days.current("day", batch_id)
+        until = [x for x in (batch.agg(F.max("loaded_at")).first()[0], earlier.agg(F.max("seen_until")).first()[0]) if x]
+        passed = F.lit(max(until, default=None)).cast("timestamp_ntz")
+        is_final = F.coalesce(F.col("day") + F.expr("INTERVAL 1 DAY") + F.lit(lateness) < passed, F.lit(False))
+        closing = earlier.filter(~F.col("is_final") & is_final).join(touched, "day", "left_anti")
+        changed = rebuilt.fillna({"invoices": 0}).unionByName(closing.select("day", "invoices", "revenue"))
+        days.append(changed.select("*", is_final.alias("is_final"), passed.alias("seen_until")), batch_id)
+
+    foreach_batch(read_feed(spark, source, "invoice", files_per_batch), handle, f"{work}/checkpoint")
+    return days.current("day").filter("invoices > 0").select("day", "invoices", "revenue")
 
 
 def sessions(invoices: DataFrame, gap: datetime.timedelta) -> DataFrame:
@@ -252,37 +236,24 @@ def stream_purchase_sessions(spark: SparkSession, source: str | Store, work: str
                              files_per_batch: int | None = None) -> DataFrame:
     """Group each customer's purchases into sessions separated by more than
     ``gap`` from the invoice stream, late rows included: per invoice_id its
-    earliest-loaded row counts. The invoices seen so far are state; after
-    every micro-batch the sessions of the customers it touched are rebuilt
-    and upserted. Columns: customer_id, session_start, session_end, invoices, revenue."""
+    earliest-loaded row counts. After every micro-batch the sessions of the
+    customers it touched are rebuilt and written. Columns: customer_id, session_start, session_end, invoices, revenue."""
     work = _work(spark, work, "purchase_sessions")
-    seen = SnapshotTable(spark, f"{work}/invoices")
-    table = SnapshotTable(spark, f"{work}/sessions")
+    seen = ChangeTable(spark, f"{work}/invoices", "invoice_id bigint, customer_id bigint, invoice_date timestamp_ntz, "
+                                                  "total decimal(10,2), earliest bigint")
+    table = ChangeTable(spark, f"{work}/sessions", "customer_id bigint, session_start timestamp_ntz, "
+                                                   "session_end timestamp_ntz, invoices bigint, revenue decimal(38,2)")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        label = str(batch_id)
         rows = batch.filter(F.col("customer_id").isNotNull()).select(
-            "invoice_id", "customer_id", "invoice_date", "total",
-            F.negative(micros("loaded_at")).alias("_order"))
-        if label not in seen.committed():
-            state = seen.current()
-            both = rows if state is None else state.unionByName(rows)
-            seen.commit(latest_per_key(both, ["invoice_id"], "_order"), [label])
-        if label in table.committed():
-            return
-        invoices = seen.current()
-        touched = rows.select("customer_id").distinct()
-        rebuilt = sessions(invoices.join(touched, "customer_id", "left_semi"), gap)
-        old = table.current()
-        kept = rebuilt if old is None else old.join(touched, "customer_id", "left_anti").unionByName(rebuilt)
-        table.commit(kept, [label])
+            "invoice_id", "customer_id", "invoice_date", "total", F.negative(micros("loaded_at")).alias("earliest"))
+        seen.append(latest_per_key(rows, ["invoice_id"], "earliest"), batch_id)
+        touched, invoices = _changed_groups(seen, batch_id, "customer_id", "earliest")
+        table.append(touched.join(sessions(invoices, gap), "customer_id", "left").fillna({"invoices": 0}), batch_id)
 
-    stream = read_feed(spark, source, "invoice", files_per_batch)
-    foreach_batch(stream, handle, f"{work}/checkpoint")
-    current = table.current()
-    return current if current is not None else spark.createDataFrame(
-        [], "customer_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, "
-            "invoices bigint, revenue decimal(38,2)")
+    foreach_batch(read_feed(spark, source, "invoice", files_per_batch), handle, f"{work}/checkpoint")
+    return table.current("customer_id").filter("invoices > 0").select(
+        "customer_id", "session_start", "session_end", "invoices", "revenue")
 
 
 STREAM_INVOICE_DEDUP_SQL = """
@@ -290,9 +261,12 @@ SELECT * FROM invoice QUALIFY row_number() OVER (PARTITION BY invoice_id, loaded
 """
 
 STREAM_CUSTOMER_LAST_PURCHASE_SQL = """
-SELECT customer_id, MIN(invoice_date) AS first_purchase, MAX(invoice_date) AS last_purchase,
-       COUNT(DISTINCT invoice_id) AS invoices
-FROM invoice WHERE customer_id IS NOT NULL GROUP BY customer_id
+WITH counted AS (
+    SELECT * FROM invoice WHERE customer_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY invoice_id ORDER BY loaded_at DESC) = 1
+)
+SELECT customer_id, MIN(invoice_date) AS first_purchase, MAX(invoice_date) AS last_purchase, COUNT(*) AS invoices
+FROM counted GROUP BY customer_id
 """
 
 STREAM_GENRE_REVENUE_SQL = CURRENT_VIEWS_SQL + """

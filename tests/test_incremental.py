@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cadenza.plans import maintenance, quality, retention
 from cadenza.sources.schemas import SCHEMAS, SchemaMismatch
+from cadenza.sources.snapshots import SnapshotTable
 from cadenza.sources.store import Store
 from cadenza.streaming import jobs
 from tests.conftest import hand_rows, make_store
@@ -38,14 +39,16 @@ def test_stream_daily_revenue_sets_late_rows_aside_and_resumes(spark, scratch):
               _invoice(4, 3, "2020-01-01 09:00:00", "7.00", dt.datetime(2020, 1, 6))]  # late: set aside
     work = f"{scratch}/work"
     _write_feed(spark, scratch, "invoice", first, "a")
-    early = jobs.stream_daily_revenue(spark, f"{scratch}/feed", work=work, files_per_batch=1,
-                                      feed_complete=False)
-    assert early.count() == 0  # nothing has passed its day's end plus the lateness yet
+    early = jobs.stream_daily_revenue(spark, f"{scratch}/feed", work=work, files_per_batch=1)
+    assert [tuple(r) for r in early.collect()] == [(dt.datetime(2020, 1, 1), 2, Decimal("5.00"))]
+    assert spark.read.parquet(f"{work}/days").filter("is_final").count() == 0  # the day can still change
     _write_feed(spark, scratch, "invoice", second, "b")
     out = jobs.stream_daily_revenue(spark, f"{scratch}/feed", work=work, files_per_batch=1)
     got = sorted((r["day"], r["invoices"], r["revenue"]) for r in out.collect())
     assert got == [(dt.datetime(2020, 1, 1), 2, Decimal("5.00")), (dt.datetime(2020, 1, 5), 1, Decimal("4.00"))]
     assert spark.read.parquet(f"{work}/late").count() == 1
+    final = spark.read.parquet(f"{work}/days").filter("is_final").collect()
+    assert [(r["day"], r["invoices"]) for r in final] == [(dt.datetime(2020, 1, 1), 2)]
     again = jobs.stream_daily_revenue(spark, f"{scratch}/feed", work=work, files_per_batch=1)
     assert sorted(tuple(r) for r in again.collect()) == sorted(tuple(r) for r in out.collect())
 
@@ -202,3 +205,62 @@ def test_release_years_fill_in_over_several_runs(spark):
     assert years(newer) == {1: 1999, 2: None, 3: None}
     assert years(older) == {1: 1999, 2: 2001, 3: None}
     assert years([]) == {1: 1999, 2: 2001, 3: None}
+
+
+def _deliveries() -> list[list[dict]]:
+    """Invoices of six days in three deliveries: late, repeated, corrected and moved ones among them."""
+    rows = [_invoice(i, i % 5, f"2020-03-0{1 + i % 6} 10:00:00", f"{i}.00") for i in range(24)]
+    moved = dict(rows[7], customer_id=9, total=Decimal("70.00"), loaded_at=dt.datetime(2020, 3, 2, 20))
+    away = [dict(r, customer_id=0, loaded_at=dt.datetime(2020, 3, 20)) for r in rows if r["customer_id"] == 4]
+    return [rows[::2], [*rows[1::2], rows[4]], [moved, *away, rows[7], dict(rows[3], customer_id=None)]]
+
+
+@pytest.mark.parametrize("job", [jobs.stream_daily_revenue, jobs.stream_customer_last_purchase,
+                                 jobs.stream_purchase_sessions])
+def test_a_feed_in_several_runs_equals_one_run(spark, scratch, job):
+    deliveries = _deliveries()
+    for i, rows in enumerate(deliveries):
+        _write_feed(spark, f"{scratch}/parts", "invoice", rows, f"d{i}")
+        parts = job(spark, f"{scratch}/parts/feed", work=f"{scratch}/parts-work")
+    _write_feed(spark, f"{scratch}/whole", "invoice", [r for rows in deliveries for r in rows], "all")
+    whole = job(spark, f"{scratch}/whole/feed", work=f"{scratch}/whole-work")
+    assert sorted(map(tuple, parts.collect())) == sorted(map(tuple, whole.collect()))
+
+
+def test_a_moved_invoice_counts_for_its_new_customer_only(spark, scratch):
+    for i, rows in enumerate(_deliveries()):
+        _write_feed(spark, scratch, "invoice", rows, f"d{i}")
+        out = jobs.stream_customer_last_purchase(spark, f"{scratch}/feed", work=f"{scratch}/w")
+    counts = {r["customer_id"]: r["invoices"] for r in out.collect()}
+    assert counts == {0: 9, 1: 5, 2: 4, 3: 5, 9: 1}  # customer 4 has none left
+
+
+def test_a_micro_batch_writes_no_more_than_it_changes(spark, scratch):
+    many = [_invoice(i, i, "2020-03-01 10:00:00", "1.00") for i in range(500)]
+    work = f"{scratch}/w"
+    for name, rows in (("a", many), ("b", [_invoice(900, 3, "2020-03-01 11:00:00", "1.00")])):
+        _write_feed(spark, scratch, "invoice", rows, name)
+        jobs.stream_customer_last_purchase(spark, f"{scratch}/feed", work=work)
+    for table in ("invoices", "customers"):
+        written = spark.read.parquet(f"{work}/{table}").groupBy("batch").count().collect()
+        assert {r["batch"]: r["count"] for r in written} == {0: 500, 1: 1}
+
+
+def test_a_stop_between_the_two_commits_of_the_summary_loses_nothing(spark, scratch, monkeypatch):
+    noon, evening = _invoice(1, 1, "2020-03-01T12:00:00", "1.00"), _invoice(2, 1, "2020-03-01T20:00:00", "2.00")
+    work = f"{scratch}/summary"
+    maintenance.customer_summary_refresh(spark, make_store(spark, {"invoice": [noon]}), work)
+    both, commit = make_store(spark, {"invoice": [noon, evening]}), SnapshotTable.commit
+
+    def stop_before_the_summary(table, state, batches):
+        if table.path.endswith("/summary/summary"):
+            raise RuntimeError("stopped")
+        return commit(table, state, batches)
+
+    monkeypatch.setattr(SnapshotTable, "commit", stop_before_the_summary)
+    with pytest.raises(RuntimeError):
+        maintenance.customer_summary_refresh(spark, both, work)
+    monkeypatch.undo()
+    for _ in range(2):
+        summary = maintenance.customer_summary_refresh(spark, both, work).collect()
+        assert [r["total_purchases"] for r in summary] == [2]
