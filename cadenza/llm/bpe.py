@@ -11,20 +11,18 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from functools import lru_cache
+from hashlib import sha256
 
 import numpy as np
 import pandas as pd
-import regex
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.llm.tables import read_table
-from cadenza.llm.token_files import stretches
-
-#: How the byte-level tokenizer splits a text into words.
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from cadenza.llm.words import KnownWords
 
 _NONE = 1 << 62
 
@@ -78,37 +76,18 @@ def merge_word(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     return [ranks[piece] for piece in pieces]
 
 
-class WordEncoder:
-    """Encodes texts by ranks, and keeps up to ``most`` encoded stretches and words."""
-
-    def __init__(self, ranks: Mapping[bytes, int], pattern: str = PATTERN, most: int = 150_000):
-        self.ranks, self.pattern, self.most = ranks, regex.compile(pattern), most
-        self.known: dict[str, bytes] = {}
-
-    def _encode_stretch(self, stretch: str) -> bytes:
-        ids = [i for word in self.pattern.findall(stretch) for i in merge_word(word.encode(), self.ranks)]
-        return np.array(ids, np.int32).tobytes()
-
-    def encode(self, text: str | None) -> np.ndarray:
-        """Ids of a whole text as int32; none for null."""
-        parts = stretches(text or "")
-        if len(self.known) > self.most:
-            self.known.clear()
-        known = self.known
-        for part in parts:
-            if part not in known:
-                known[part] = self._encode_stretch(part)
-        return np.frombuffer(b"".join(map(known.__getitem__, parts)), np.int32)
-
-
 @lru_cache(maxsize=2)
-def _encoder(path: str) -> tuple[WordEncoder, list[bytes]]:
-    """Encoder and tokens by id, once per Python process."""
+def _coder(path: str) -> tuple[KnownWords, list[bytes]]:
+    """What encodes texts by the ranks in a file, and the tokens by id; once per Python process."""
     ranks = read_ranks(path)
     tokens = [b""] * (max(ranks.values(), default=-1) + 1)
     for token, rank in ranks.items():
         tokens[rank] = token
-    return WordEncoder(ranks), tokens
+    return KnownWords(lambda words: (merge_word(word.encode(), ranks) for word in words)), tokens
+
+
+def _decoded(ids: np.ndarray, tokens: list[bytes]) -> bytes:
+    return b"".join(map(tokens.__getitem__, ids.tolist()))
 
 
 def with_tokens(documents: DataFrame, ranks_file: str, into: str = "tokens") -> DataFrame:
@@ -117,7 +96,7 @@ def with_tokens(documents: DataFrame, ranks_file: str, into: str = "tokens") ->
     ``ranks_file`` must be readable on every executor.
     """
     def encode(texts: pd.Series) -> pd.Series:
-        encoder, _ = _encoder(ranks_file)
+        encoder, _ = _coder(ranks_file)
         return pd.Series([encoder.encode(text) for text in texts], dtype=object)
 
     # Spark may run a deterministic function once for every use of its result.
@@ -127,18 +106,31 @@ def with_tokens(documents: DataFrame, ranks_file: str, into: str = "tokens") ->
 def with_decoded(documents: DataFrame, ranks_file: str, column: str = "tokens", into: str = "decoded") -> DataFrame:
     """Add the bytes that the ids in ``column`` stand for (null: none); an existing column ``into`` is replaced."""
     def decode(rows: pd.Series) -> pd.Series:
-        _, tokens = _encoder(ranks_file)
-        return pd.Series([b"".join(map(tokens.__getitem__, [] if ids is None else ids.tolist())) for ids in rows],
-                         dtype=object)
+        _, tokens = _coder(ranks_file)
+        return pd.Series([b"" if ids is None else _decoded(ids, tokens) for ids in rows], dtype=object)
 
     return documents.withColumn(into, F.pandas_udf(decode, "binary")(F.col(column)))
 
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
-    """Encode every document and decode the ids again; digests of both."""
+    """Encode every document and decode the ids again; digests of both.
+
+    Ids and decoded bytes of a text never leave the task."""
     ranks_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    documents = read_table(spark, folder, "documents").select("doc_id", "text")
-    rows = with_decoded(with_tokens(documents, ranks_file), ranks_file)
-    ids = F.array_join(F.col("tokens").cast("array<string>"), " ")
-    return rows.select("doc_id", F.size("tokens").cast("long").alias("n_tokens"),
-                       F.sha2(ids.cast("binary"), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, tokens = _coder(ranks_file)
+        numbers = [str(i) for i in range(len(tokens))]
+        for batch in batches:
+            rows = []
+            for text in batch["text"]:
+                ids = encoder.encode(text.as_py())
+                listed = " ".join(map(numbers.__getitem__, ids.tolist()))
+                rows.append((len(ids), sha256(listed.encode()).hexdigest(), sha256(_decoded(ids, tokens)).hexdigest()))
+            columns = list(zip(*rows)) or [()] * 3
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], pa.array(columns[0], pa.int64()), *(pa.array(c, pa.string()) for c in columns[1:])],
+                ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return read_table(spark, folder, "documents").select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")

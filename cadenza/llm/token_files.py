@@ -19,6 +19,7 @@ import struct
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
 from cadenza.llm.tables import read_table
+from cadenza.llm.words import KnownWords
 from cadenza.session import work_dir
 
 BLOCK = 8192
@@ -111,46 +113,18 @@ class TokenReader:
         return self.range(int(self.starts[position]), int(self.starts[position + 1]))
 
 
-_TOUCHING = re.compile(r"\s (?:\s|\Z)")
+@lru_cache(maxsize=1)
+def _encoder(path: str) -> tuple[KnownWords, int]:
+    """What encodes words as the tokenizers library does, and the size of the vocabulary; once per Python process."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = True
 
+    def encode(words: list[str]) -> Iterator[list[int]]:
+        for start in range(0, len(words), 10_000):
+            yield from (x.ids for x in tokenizer.encode_batch_fast(words[start:start + 10_000], add_special_tokens=False))
 
-def stretches(text: str) -> list[str]:
-    """Parts of a text that a byte-level tokenizer encodes independently of each other.
-
-    Its split pattern always parts a text before a single space. A text in which
-    a space touches other white space stays whole.
-    """
-    first, *others = [text] if _TOUCHING.search(text) else text.split(" ")
-    return [first, *[" " + part for part in others]]
-
-
-class TextEncoder:
-    """Encodes texts as the tokenizers library does, each distinct stretch only once.
-
-    The encoded stretches are kept until there are ``most`` of them.
-    """
-
-    def __init__(self, path: str, most: int = 150_000):
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
-        self.most = most
-
-    @property
-    def vocabulary(self) -> int:
-        return self.tokenizer.get_vocab_size()
-
-    def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
-        """The ids of each text, as uint32."""
-        for text in texts:
-            parts = stretches(text)
-            new = [x for x in dict.fromkeys(parts) if x not in self.known]
-            if len(self.known) + len(new) > self.most:
-                self.known.clear()
-                new = list(dict.fromkeys(parts))
-            for x, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self.known[x] = np.array(found.ids, "<u4").tobytes()
-            yield np.frombuffer(b"".join(map(self.known.__getitem__, parts)), "<u4")
+    return KnownWords(encode), tokenizer.get_vocab_size()
 
 
 def _open(uri: str) -> tuple[fs.FileSystem, str]:
@@ -166,20 +140,18 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: str, end: in
     does no harm. Returns (path, number of ids) in order: one entry per file.
     """
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         system, root = _open(folder)
         encoder = writer = None
         path, first = f"{folder}/{uuid.uuid4().hex}.tokens", None
         for batch in batches:
             if writer is None and batch.num_rows:
-                encoder = TextEncoder(tokenizer)
+                encoder, vocabulary = _encoder(tokenizer)
                 system.create_dir(root, recursive=True)
                 sink = system.open_output_stream(f"{root}/{path.rpartition('/')[2]}")
-                writer = TokenWriter(sink, max(1, (encoder.vocabulary - 1).bit_length()))
+                writer = TokenWriter(sink, max(1, (vocabulary - 1).bit_length()))
                 first = batch["part"][0].as_py()
-            ids = batch["doc_id"].to_pylist()
-            for doc_id, found in zip(ids, encoder.encode([t or "" for t in batch["text"].to_pylist()]) if ids else ()):
-                writer.add(doc_id, np.append(found, np.uint32(end)))
+            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
+                writer.add(doc_id, np.append(encoder.encode(text.as_py()).view(np.uint32), np.uint32(end)))
         if writer:
             writer.close()
             yield pa.RecordBatch.from_pydict({"part": pa.array([first], pa.int32()), "path": [path],

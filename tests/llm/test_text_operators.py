@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cadenza.llm import (bpe, fingerprints, html, links, mixing, near_duplicates, ranking, repeats, rules, token_files,
-                         toxicity)
+                         toxicity, words)
 from cadenza.session import work_dir
 
 SCHEMA = "doc_id long, text string, lang string, source string, size string"
@@ -140,7 +140,7 @@ def test_next_texts_cross_ranges(spark):
 
 def test_bpe_equals_the_library_and_decodes(documents, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    library = tiktoken.Encoding("test", pat_str=bpe.PATTERN, mergeable_ranks=bpe.read_ranks(path), special_tokens={})
+    library = tiktoken.Encoding("test", pat_str=words.PATTERN, mergeable_ranks=bpe.read_ranks(path), special_tokens={})
     rows = bpe.with_decoded(bpe.with_tokens(documents, path), path).filter("doc_id is not null").collect()
     for r in rows:
         assert r["tokens"] == library.encode_ordinary(texts[r["doc_id"]] or "")
