@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from cadenza.llm.tables import read_table
 
 #: Elements whose content is not HTML text, or not text of the page.
-_RAW = "script|style|noscript|template|iframe|svg|math|title|textarea|select|object|canvas|audio|video"
+_RAW = "script|style|noscript|template|iframe|svg|title|textarea|select|object|canvas|audio|video"
 #: Elements that hold what surrounds an article.
 _ASIDE = {"nav", "footer", "aside", "form", "menu", "dialog", "button"}
 _BLOCKS = {"address", "article", "blockquote", "body", "caption", "center", "dd", "details", "div", "dl", "dt",
@@ -32,15 +32,20 @@ _BLOCKS = {"address", "article", "blockquote", "body", "caption", "center", "dd"
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 #: Those that stand before or after an article, not within it.
 _AROUND = {"nav", "footer", "menu", "header"}
-_NAMED = r"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])"""
-_AROUND_NAMES = re.compile(
-    _NAMED + r"(?:sidebar|menu|nav|navbar|navigation|footer|masthead|complementary|contentinfo)(?![a-z])", re.I)
 #: Words in class, id or role that name such surroundings.
-_NAMES = re.compile(
-    _NAMED +
-    r"""(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notices?|comments?|disqus|replies|sidebar|"""
-    r"""menu|nav|navbar|navigation|breadcrumbs?|footer|masthead|newsletter|subscribe|related|share|social|popup|modal|"""
-    r"""complementary|contentinfo)(?![a-z])""", re.I)
+_AROUND_NAMES = set("sidebar menu nav navbar navigation footer masthead complementary contentinfo".split())
+#: And those that name what may stand within an article without being part of it.
+_WITHIN_NAMES = set("""ad ads advert adverts advertisement advertisements sponsor sponsors sponsored promo promos
+    promotion banner banners cookie cookies consent gdpr notice notices comment comments disqus replies breadcrumb
+    breadcrumbs newsletter subscribe related share social popup modal""".split())
+#: Words that say how such an element is laid out, not what it is about.
+_LAYOUT_NAMES = set("""area articles bar block body bottom box buttons container content form group header icons inner
+    items left links list main outer page panel posts primary right secondary section signup site slot stories top unit
+    widget wrap wrapper""".split())
+#: Elements that group others. Headings, paragraphs and parts of a line are text, whatever they are called.
+_CONTAINERS = {"center", "details", "div", "dl", "fieldset", "figure", "header", "ol", "section", "table", "ul"}
+_NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _PROSE = _HEADINGS | {"p", "blockquote", "pre"}
 #: A link that doesn't lead to a place in a page.
@@ -50,6 +55,20 @@ _TOKEN = re.compile(
     r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>", re.I | re.S)
 
 
+def names_of(attributes: str) -> set[str]:
+    """What the class, id and role of an element call it, if that is no part of an article.
+
+    Each word of a name must say so: "share-bar" does, but "share-prices" may head a section of the article."""
+    found: set[str] = set()
+    for values in _NAMED.findall(attributes):
+        for name in "".join(values).split():
+            words = {word.lower() for word in _NAME_WORD.findall(name)}
+            named = words & (_AROUND_NAMES | _WITHIN_NAMES)
+            if named and words <= named | _LAYOUT_NAMES:
+                found |= named
+    return found
+
+
 class Line(NamedTuple):
     """Text of one block element; an empty text stands for what was left out."""
 
@@ -105,10 +124,10 @@ def text_lines(page: str) -> tuple[list[Line], set[int]]:
             was, skipped = skipped, ""
             if name == was:
                 continue
-        if not closing and name not in _VOID and (name in _ASIDE or name == "header" and not (articles or mains)
-                                                  or name not in ("html", "body", "main") and _NAMES.search(token[4])):
+        names = names_of(token[4]) if name in _CONTAINERS and not closing else set()
+        if not closing and (name in _ASIDE or name == "header" and not (articles or mains) or names):
             end_line()
-            if name in _AROUND or _AROUND_NAMES.search(token[4]):
+            if name in _AROUND or names & _AROUND_NAMES:
                 lines.append(Line("", block="footer" if name == "footer" else ""))
             skipped, depth = name, 1
         elif name in _BLOCKS:

@@ -199,6 +199,15 @@ def test_main_text_keeps_short_lines_beside_what_is_left_out():
     assert html.main_text(page).split("\n\n") == ["Headline", "By Ann", STORY[0].strip(), "It ended well."]
 
 
+@pytest.mark.parametrize("page", ["<article>{}</article>", "<main>{}</main>", "<div id='page'>{}</div>"])
+def test_main_text_keeps_all_sections_whatever_they_are_called(page):
+    names = ["related-work", "share-prices", "social-history", "comments-on-the-law", "banner-years"]
+    story = "".join(f"<section class='{n}'><h2 id='{n}'>About {n}</h2><p class='notice'>{STORY[0]}</p></section>" for n in names)
+    between = "<div class='share-bar'>Share</div><div class='adSlot ad-300x250'>Buy</div><ul id='comments'><li>First!</ul>"
+    found = html.main_text(f"<body>{page.format(story + '<p>So <math><mi>x</mi><mo>=</mo><mn>2</mn></math>.</p>' + between)}</body>")
+    assert found.split("\n\n") == [line for n in names for line in (f"About {n}", STORY[0].strip())] + ["So x=2."]
+
+
 def test_repeat_figures_match_brute_force():
     rng = random.Random(2)
     for _ in range(50):
