@@ -168,7 +168,7 @@ def repeated_suffixes(texts: DataFrame, size: int = 200, cores: tuple[int, ...]
 
     pieces, settled = texts.select("key", F.lit(0).alias("start"), "data"), []
     for step, k in enumerate([*[k for k in cores if k < size], size]):
-        sets = pieces.mapInArrow(_sets_of(size, k), _SETS)
+        sets = stored(pieces.mapInArrow(_sets_of(size, k), _SETS), f"all-{step}")  # read twice
         shared = stored(sets.filter("core is not null").groupBy("core").agg(
             F.sum(F.when(F.col("twice"), 2).otherwise(1)).alias("n"), F.min("whole").alias("low"),
             F.max("whole").alias("high")).filter("n > 1").select("core", (F.col("low") != F.col("high")).alias("unlike")),
