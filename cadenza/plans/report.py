@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.plans import (affinity, approx, customers, geography, learning, payments, quality, retention,
+from cadenza.plans import (affinity, approx, customers, geography, learning, payments, people, quality, retention,
                            sales, segments)
 from cadenza.session import work_dir
 from cadenza.sources.store import Store, as_store
@@ -117,6 +117,9 @@ ANALYSES: dict[str, Callable[[SparkSession, str | Store], DataFrame]] = {
         retention.revenue_growth_drivers,
         segments.customer_demographics,
         segments.customer_risk_segments,
+        segments.regional_churn_factors,
+        sales.country_taste_overlap,
+        people.merge_customer_accounts,
         payments.payment_reconciliation,
         payments.payment_method_habits,
         customer_profile,
