@@ -23,28 +23,30 @@ from cadenza.session import work_dir
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose toxicity score is below 0.3."""
+    """Documents whose toxicity score is below 0.3. Null and empty texts have a score too; repeated rows stay."""
     model = train_toxicity(docs, read_table(spark, sf_dir, "labels"))
     return model.score(docs, "_toxicity").filter("_toxicity < 0.3").select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
+    """One document of each group of near-duplicates, the one with the smallest id. Null and empty texts are one group."""
     return without_near_duplicates(docs)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without passages of 200 bytes that occur elsewhere; n_chars follows the text."""
+    """Documents without passages of 200 bytes that occur elsewhere; n_chars follows the text.
+
+    All rows stay, also those left without text; null texts stay null."""
     return without_repeats(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often as the target weights of their sources ask for."""
+    """Documents as often as the target weights of their sources ask for; null and empty texts are taken like others."""
     return mixed_documents(docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with their token ids in place of the text."""
+    """Documents with their token ids in place of the text; null and empty texts have none."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     return with_tokens(docs, ranks).drop("text")
 
