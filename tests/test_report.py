@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import inspect
 
-from cadenza.plans import (affinity, approx, customers, geography, learning, payments, quality, report, retention,
-                           sales, segments)
+from cadenza.plans import (affinity, approx, customers, geography, learning, payments, people, quality, report,
+                           retention, sales, segments)
 
 #: Jobs that change a stored table or describe it, not analyses.
 TABLE_JOBS = {"catalog_album", "add_release_year", "backfill_release_year", "describe_album"}
 
 
 def test_no_analysis_is_left_out():
-    modules = (affinity, approx, customers, geography, learning, payments, quality, report, retention, sales, segments)
+    modules = (affinity, approx, customers, geography, learning, payments, people, quality, report, retention, sales,
+               segments)
     found = {name for module in modules for name, fn in inspect.getmembers(module, inspect.isfunction)
              if fn.__module__ == module.__name__ and not name.startswith("_")
              and list(inspect.signature(fn).parameters)[:2] == ["spark", "source"]}
