@@ -155,6 +155,19 @@ def as_store(spark: SparkSession, source: str | Store) -> Store:
     return Store.from_path(spark, source)
 
 
+def replace_rows(spark: SparkSession, table: str, rows: DataFrame) -> None:
+    """Make ``rows`` the content of a catalog table. They are written to a new
+    folder first and the table is then pointed at it, so readers and a job that
+    fails half-way see either the old rows or the new ones."""
+    location = f"{work_dir(spark, 'table_rows')}/rows"
+    rows.write.parquet(location)
+    if spark.catalog.tableExists(table):
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
+        spark.catalog.refreshTable(table)
+    else:
+        spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{location}'")
+
+
 # DuckDB SQL for the current-version views, written in the plain window form;
 # the oracle queries of the analyses start with it.
 CURRENT_VIEWS_SQL = """
