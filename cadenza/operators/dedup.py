@@ -36,3 +36,11 @@ def one_per_key_max(df: DataFrame, keys: Sequence[str], column: str) -> DataFram
     """One row per ``keys``: the whole row with the greatest ``column``.
     Rows tied on ``column`` must be identical copies."""
     return latest_per_key(df, keys, column)
+
+
+def newer_rows(feed: DataFrame, seen: DataFrame, key: str, version: str) -> DataFrame:
+    """The latest row per ``key`` of a feed, where ``seen`` has no row of the
+    key that is as late. Rows with a NULL key are left out."""
+    known = seen.select(F.col(key).alias("_key"), F.col(version).alias("_version"))
+    latest = latest_per_key(feed.filter(F.col(key).isNotNull()), [key], version)
+    return latest.join(known, (F.col(key) == F.col("_key")) & (F.col("_version") >= F.col(version)), "left_anti")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cadenza.functions.dates import month_start
 from cadenza.functions.money import money
-from cadenza.operators.dedup import latest_per_key, one_per_key
+from cadenza.operators.dedup import latest_per_key, newer_rows, one_per_key
 from cadenza.operators.skew import spread_join
 from cadenza.plans.lines import frequent_tracks, line_revenue, sum_units
 from cadenza.session import work_dir
@@ -30,13 +30,6 @@ _TABLES = {
 _CELL = ["month", "country", "genre_id"]
 
 
-def _newer(feed: DataFrame, seen: DataFrame, key: str, version: str) -> DataFrame:
-    """The latest row per ``key`` of a feed, where ``seen`` has no row of the key that is as late."""
-    known = seen.select(F.col(key).alias("_key"), F.col(version).alias("_version"))
-    latest = latest_per_key(feed.filter(F.col(key).isNotNull()), [key], version)
-    return latest.join(known, (F.col(key) == F.col("_key")) & (F.col("_version") >= F.col(version)), "left_anti")
-
-
 def _items(store: Store, invoices: DataFrame) -> DataFrame:
     """Lines, units and revenue per invoice and genre over the lines of ``invoices`` with a known track."""
     lines = one_per_key(store.raw("invoice_line").join(invoices, "invoice_id", "left_semi"),
@@ -72,9 +65,9 @@ def refresh_sales_cube(spark: SparkSession, source: str | Store, table_dir: str
     tables = RunTables(spark, table_dir or work_dir(spark, "sales_cube"), _TABLES)
     seen, known_homes = tables.rows("invoices"), tables.rows("homes")
     feed = store.raw("invoice").select("invoice_id", "loaded_at", month_start("invoice_date").alias("month"), "customer_id")
-    fresh = tables.write("invoices", _newer(feed, seen, "invoice_id", "loaded_at"))
-    homes = tables.write("homes", _newer(store.raw("shopper").select("customer_id", "updated_at", "country"),
-                                         known_homes, "customer_id", "updated_at"))
+    fresh = tables.write("invoices", newer_rows(feed, seen, "invoice_id", "loaded_at"))
+    homes = tables.write("homes", newer_rows(store.raw("shopper").select("customer_id", "updated_at", "country"),
+                                             known_homes, "customer_id", "updated_at"))
     if not (fresh.isEmpty() and homes.isEmpty()):
         first = fresh.join(seen, "invoice_id", "left_anti")
         items = tables.rows("items").unionByName(tables.write("items", _items(store, first)))

@@ -10,13 +10,14 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 
 class RunTables:
     """Tables with the given ``schemas`` under ``path``, and a new run that can write to them."""
 
-    def __init__(self, spark: SparkSession, path: str, schemas: dict[str, str]):
+    def __init__(self, spark: SparkSession, path: str, schemas: dict[str, str | StructType]):
         self.spark, self.path, self.schemas = spark, path.rstrip("/"), schemas
         try:
             log = spark.read.schema("run int, folder string").parquet(f"{self.path}/_runs").collect()

@@ -13,7 +13,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 
@@ -61,8 +60,3 @@ class SnapshotTable:
         entries.coalesce(1).write.mode("append").parquet(self._log_path)
         self._log = sorted(self.log() + [(b, v) for b in batches])
         return self.spark.read.parquet(target)
-
-
-def batch_label(ts: str) -> F.Column:
-    """The batch a feed row belongs to: the calendar day of ``ts``."""
-    return F.date_format(F.col(ts), "yyyy-MM-dd")

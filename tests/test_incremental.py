@@ -11,8 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from cadenza.plans import maintenance, quality, retention
+from cadenza.sources.runs import RunTables
 from cadenza.sources.schemas import SCHEMAS, SchemaMismatch
-from cadenza.sources.snapshots import SnapshotTable
 from cadenza.sources.store import Store
 from cadenza.streaming import jobs
 from tests.conftest import hand_rows, make_store
@@ -246,21 +246,34 @@ def test_a_micro_batch_writes_no_more_than_it_changes(spark, scratch):
         assert {r["batch"]: r["count"] for r in written} == {0: 500, 1: 1}
 
 
-def test_a_stop_between_the_two_commits_of_the_summary_loses_nothing(spark, scratch, monkeypatch):
+def test_a_stop_before_the_summary_is_published_loses_nothing(spark, scratch, monkeypatch):
     noon, evening = _invoice(1, 1, "2020-03-01T12:00:00", "1.00"), _invoice(2, 1, "2020-03-01T20:00:00", "2.00")
     work = f"{scratch}/summary"
     maintenance.customer_summary_refresh(spark, make_store(spark, {"invoice": [noon]}), work)
-    both, commit = make_store(spark, {"invoice": [noon, evening]}), SnapshotTable.commit
+    both, write = make_store(spark, {"invoice": [noon, evening]}), RunTables.write
 
-    def stop_before_the_summary(table, state, batches):
-        if table.path.endswith("/summary/summary"):
+    def stop_before_the_summary(tables, name, rows):
+        if name == "summary":
             raise RuntimeError("stopped")
-        return commit(table, state, batches)
+        return write(tables, name, rows)
 
-    monkeypatch.setattr(SnapshotTable, "commit", stop_before_the_summary)
-    with pytest.raises(RuntimeError):
-        maintenance.customer_summary_refresh(spark, both, work)
-    monkeypatch.undo()
+    for step, stop in (("write", stop_before_the_summary), ("publish", None)):
+        monkeypatch.setattr(RunTables, step, stop)
+        with pytest.raises((RuntimeError, TypeError)):
+            maintenance.customer_summary_refresh(spark, both, work)
+        monkeypatch.undo()
     for _ in range(2):
         summary = maintenance.customer_summary_refresh(spark, both, work).collect()
         assert [r["total_purchases"] for r in summary] == [2]
+
+
+@pytest.mark.parametrize("job,table,written", [
+    (maintenance.upsert_shoppers, "rows", 1), (maintenance.customer_history, "versions", 2)])
+def test_a_merge_writes_no_more_than_it_changes(spark, scratch, job, table, written):
+    people = [{"customer_id": i, "country": "USA", "updated_at": dt.datetime(2020, 1, 1)} for i in range(200)]
+    job(spark, make_store(spark, {"shopper": people}), scratch)
+    people.append(dict(people[7], country="Chile", updated_at=dt.datetime(2020, 1, 2)))
+    out = job(spark, make_store(spark, {"shopper": people}), scratch)
+    assert out.filter("customer_id = 7 AND country = 'Chile'").count() == 1
+    runs = RunTables(spark, scratch, {table: "customer_id bigint"})
+    assert (runs.rows(table).count(), runs.latest(table).count()) == (200 + written, written)
