@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+import threading
 
 from cadenza.plans import (affinity, approx, customers, geography, learning, payments, people, quality, report,
                            retention, sales, segments)
@@ -26,3 +27,15 @@ def test_report_writes_each_analysis(spark, hand, scratch, monkeypatch):
     rows = report.store_analysis_report(spark, hand, f"{scratch}/report").collect()
     assert [row["analysis"] for row in rows] == names
     assert all(spark.read.parquet(row["path"]).count() == row["rows"] for row in rows)
+
+
+def test_report_runs_analyses_at_once(spark, hand, scratch, monkeypatch):
+    met = threading.Barrier(2, timeout=60)
+
+    def waiting(spark, store):
+        met.wait()  # fails unless another analysis runs meanwhile
+        return store.stored("shared_genres", store.genres)
+
+    monkeypatch.setattr(report, "ANALYSES", {"first": waiting, "second": waiting})
+    assert [row["analysis"] for row in report.store_analysis_report(spark, hand, f"{scratch}/report").collect()] == [
+        "first", "second"]
