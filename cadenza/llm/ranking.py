@@ -9,7 +9,9 @@ that the share of bad documents marks among the labelled ones.
 
 from __future__ import annotations
 
+import math
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.llm.rules import character_histogram, repeated_lines, repeated_words
-from cadenza.llm.tables import fold_of, labelled_sample, read_table
+from cadenza.llm.tables import fold_of, read_table
 
 _SIGNS = string.punctuation.encode()
 
@@ -63,56 +65,98 @@ class RankingModel:
 
     def score(self, documents: DataFrame, into: str = "quality") -> DataFrame:
         """Add the score (0 to 1) of each whole text; an existing column ``into`` is replaced."""
-        def scored(texts: pd.Series) -> pd.Series:
-            rows = np.array([figures(t) for t in texts], float)
-            return pd.Series(self.probability(rows) if len(rows) else [], dtype=float)
+        def scored(rows: pd.Series) -> pd.Series:
+            return pd.Series(self.probability(_matrix(rows)) if len(rows) else [], dtype=float)
 
-        return documents.withColumn(into, F.pandas_udf(scored, "double")(F.col("text")))
+        return with_figures(documents).withColumn(into, F.pandas_udf(scored, "double")(F.col("figures"))).drop(
+            *{"figures"} - {*documents.columns})
 
 
-def fit_ranking(rows: np.ndarray, good: np.ndarray, pairs: int = 40_000, seed: int = 5) -> RankingModel:
-    """Fit the weights to ``pairs`` random pairs of a good and a bad row.
+def _matrix(rows: pd.Series) -> np.ndarray:
+    return np.array(rows.tolist(), float)
 
-    Newton steps minimise the logistic loss of the differences with a small
-    ridge. If either kind is missing there are no pairs, and every row gets 0.5.
+
+def with_figures(documents: DataFrame) -> DataFrame:
+    """Add the column ``figures`` of each whole text, unless it is there."""
+    def figured(texts: pd.Series) -> pd.Series:
+        return texts.map(figures, na_action=None)
+
+    if "figures" in documents.columns:
+        return documents
+    return documents.withColumn("figures", F.pandas_udf(figured, "array<double>")(F.col("text")))
+
+
+def _numbered(rows: DataFrame, number: str, into: str) -> DataFrame:
+    """Number the rows from 0 in the order of their hashes."""
+    indexed = rows.orderBy(F.xxhash64("doc_id"), "doc_id", "figures").rdd.zipWithIndex()
+    return indexed.map(lambda x: (x[1], x[0]["figures"])).toDF(f"{number} long, {into} array<double>")
+
+
+def _paired(rows: DataFrame, good: int, bad: int, least: int) -> DataFrame:
+    """Pairs of a good and a bad row, at least ``least`` of them, with every row in one pair or more."""
+    longer = max(good, bad)
+    i = F.col("id")
+    pairs = rows.sparkSession.range(longer * math.ceil(least / longer)).select(
+        (i % good).alias("g"), ((i + F.floor(i / longer)) % bad).alias("b"))
+    return (pairs.join(_numbered(rows.filter("good"), "g", "better"), "g")
+            .join(_numbered(rows.filter("NOT good"), "b", "worse"), "b").select("better", "worse"))
+
+
+def fit_ranking(rows: DataFrame, pairs: int = 40_000) -> RankingModel:
+    """Fit the weights to all ``rows`` (doc_id, good, figures).
+
+    Every row is compared with one of the other kind, and few rows with several,
+    so that there are ``pairs`` pairs or more. Newton steps minimise the logistic
+    loss of the differences with a small ridge; each sums over all pairs. If
+    either kind is missing there are no pairs, and every row gets 0.5.
     """
-    edges = [np.unique(np.quantile(column, np.linspace(0.02, 0.98, 13))) for column in rows.T] if len(rows) else []
+    n = len(figures(""))
+    cuts = np.linspace(0.02, 0.98, 13).tolist()
+    good, bad, *found = rows.agg(F.count_if("good"), F.count_if(~F.col("good")), *[
+        F.percentile_approx(F.col("figures")[i], cuts, 10_000) for i in range(n)]).first()
+    edges = [np.unique(column) for column in found] if good + bad else []
     model = RankingModel(edges, np.zeros(sum(map(len, edges)), np.float32), 0.0)
-    better, worse = np.flatnonzero(good), np.flatnonzero(~good)
-    if not len(better) or not len(worse):
+    if not good or not bad:
         return model
-    random = np.random.default_rng(seed)
-    steps = model.steps(rows)
-    gap = steps[random.choice(better, pairs)] - steps[random.choice(worse, pairs)]
-    weights = np.zeros(gap.shape[1])
+    compared, size = _paired(rows, good, bad, pairs).checkpoint(), len(model.weights)
+    weights = np.zeros(size)
     for _ in range(12):
-        lost = 1 / (1 + np.exp(np.clip(gap @ weights, -30, 30)))
-        slope = gap.T @ lost - 20 * weights
-        curve = (gap * (lost * (1 - lost))[:, None]).T @ gap + 20 * np.eye(len(weights))
-        weights += np.linalg.solve(curve, slope)
+        def sums(batches: Iterator[pd.DataFrame], weights: np.ndarray = weights) -> Iterator[pd.DataFrame]:
+            total = np.zeros((size + 1, size))
+            for batch in batches:
+                gap = model.steps(_matrix(batch["better"])) - model.steps(_matrix(batch["worse"]))
+                lost = 1 / (1 + np.exp(np.clip(gap @ weights, -30, 30)))
+                total[0] += gap.T @ lost
+                total[1:] += (gap * (lost * (1 - lost))[:, None]).T @ gap
+            yield pd.DataFrame({"sums": [total.tobytes()]})
+
+        total = (compared.mapInPandas(sums, "sums binary").rdd.map(lambda row: np.frombuffer(row["sums"]))
+                 .treeReduce(np.add).reshape(size + 1, size))
+        weights = weights + np.linalg.solve(total[1:] + 20 * np.eye(size), total[0] - 20 * weights)
     model.weights = weights
-    scores = np.sort(steps @ weights)
-    cut = len(worse)
-    model.threshold = float(scores[cut - 1] + scores[cut]) / 2
-    return model
 
+    def weighed(found: pd.Series) -> pd.Series:
+        return pd.Series(model.steps(_matrix(found)) @ weights if len(found) else [], dtype=float)
+
+    # The threshold lies between the two neighbours that the number of bad rows parts.
+    scores = rows.select(F.pandas_udf(weighed, "double")("figures").alias("score")).orderBy("score").rdd.zipWithIndex()
+    model.threshold = scores.filter(lambda x: bad - 1 <= x[1] <= bad).map(lambda x: x[0]["score"]).sum() / 2
+    return model
 
-def train_ranking(documents: DataFrame, labels: DataFrame, rows: int = 20_000) -> RankingModel:
-    """Learn from up to ``rows`` labelled documents (``labels``: doc_id, quality), whose figures go to the driver."""
-    def figured(texts: pd.Series) -> pd.Series:
-        return texts.map(figures)
 
-    sample = (labelled_sample(documents, labels, "quality", rows)
-              .select("label", F.pandas_udf(figured, "array<double>")(F.col("text")).alias("figures")).toPandas())
-    sample = sample.sort_values("label", kind="stable")
-    found = np.array(sample["figures"].tolist(), float).reshape(len(sample), len(figures("")))
-    order = np.lexsort(found.T) if len(found) else []
-    return fit_ranking(found[order], sample["label"].to_numpy()[order] > 0)
+def train_ranking(documents: DataFrame, labels: DataFrame) -> RankingModel:
+    """Learn from all labelled documents (``labels``: doc_id, quality). Rows without an id or a label
+    are ignored; of several labels for one document the largest counts."""
+    known = (labels.filter(F.col("doc_id").isNotNull() & F.col("quality").isNotNull())
+             .groupBy("doc_id").agg((F.max("quality") > 0).alias("good")))
+    return fit_ranking(with_figures(documents).join(known, "doc_id").select("doc_id", "good", "figures").checkpoint())
 
 
 def document_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every document; labels of fold 1 of 3 are held out of training."""
-    documents, held_out = read_table(spark, folder, "documents"), fold_of(F.col("doc_id"), 3) == 1
+    held_out = fold_of(F.col("doc_id"), 3) == 1
+    # Figures are taken once, for learning and for scoring.
+    documents = with_figures(read_table(spark, folder, "documents")).select("doc_id", "figures").checkpoint()
     model = train_ranking(documents, read_table(spark, folder, "labels").filter(~held_out))
-    return (model.score(documents.select("doc_id", "text"), "score")
+    return (model.score(documents, "score")
             .select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")))

@@ -228,3 +228,11 @@ def test_classifiers_on_held_out_labels(spark):
     assert np.mean([(r["toxicity"] >= 0.3) == r["marked"] for r in toxic]) > 0.95
     good = ranking.train_ranking(table, labels).score(table).filter("doc_id % 3 = 0").collect()
     assert np.mean([(r["quality"] >= 0.5) == (r["doc_id"] < 400) for r in good]) > 0.95
+
+
+def test_ranking_compares_every_labelled_document(spark):
+    rows = spark.range(300).select(F.col("id").alias("doc_id"), (F.col("id") < 40).alias("good"),
+                                   F.array(F.col("id").cast("double")).alias("figures"))
+    pairs = ranking._paired(rows, 40, 260, 500).select(F.col("better")[0], F.col("worse")[0]).collect()
+    assert {p[0] for p in pairs} == set(range(40)) and {p[1] for p in pairs} == set(range(40, 300))
+    assert len(pairs) == 520 == len(set(pairs))
