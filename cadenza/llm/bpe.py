@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from functools import lru_cache
 from hashlib import sha256
 
@@ -20,11 +20,14 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from cadenza.llm.tables import read_table
 from cadenza.llm.words import KnownWords
 
 _NONE = 1 << 62
+#: Rows with their ids leave a task's Python process as soon as they hold this many.
+IDS_AT_ONCE = 500_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -90,17 +93,38 @@ def _decoded(ids: np.ndarray, tokens: list[bytes]) -> bytes:
     return b"".join(map(tokens.__getitem__, ids.tolist()))
 
 
+def token_batches(batch: pa.RecordBatch, encode: Callable[[str | None], np.ndarray], names: list[str],
+                  into: str) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batch`` with the columns ``names``, where ``into`` holds the ids of the text.
+
+    Rows leave as soon as they hold ``IDS_AT_ONCE`` ids, because the ids of a
+    whole batch would take much memory, in Python and in the JVM.
+    """
+    start, ids, size = 0, [], 0
+    for end, text in enumerate(batch["text"], 1):
+        ids.append(encode(text.as_py()))
+        size += len(ids[-1])
+        if size >= IDS_AT_ONCE or end == batch.num_rows:
+            rows, ends = batch.slice(start, end - start), np.cumsum([0, *map(len, ids)])
+            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids)))
+            yield pa.RecordBatch.from_arrays([lists if name == into else rows[name] for name in names], names)
+            start, ids, size = end, [], 0
+
+
 def with_tokens(documents: DataFrame, ranks_file: str, into: str = "tokens") -> DataFrame:
     """Add the token ids of each whole text as an array of int; an existing column ``into`` is replaced.
 
     ``ranks_file`` must be readable on every executor.
     """
-    def encode(texts: pd.Series) -> pd.Series:
+    fields = {field.name: field for field in documents.schema} | {into: StructField(into, ArrayType(IntegerType()))}
+    names = [*fields]
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, _ = _coder(ranks_file)
-        return pd.Series([encoder.encode(text) for text in texts], dtype=object)
+        for batch in batches:
+            yield from token_batches(batch, encoder.encode, names, into)
 
-    # Spark may run a deterministic function once for every use of its result.
-    return documents.withColumn(into, F.pandas_udf(encode, "array<int>").asNondeterministic()(F.col("text")))
+    return documents.mapInArrow(encode, StructType([*fields.values()]))
 
 
 def with_decoded(documents: DataFrame, ranks_file: str, column: str = "tokens", into: str = "decoded") -> DataFrame:

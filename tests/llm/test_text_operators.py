@@ -12,6 +12,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -147,6 +148,15 @@ def test_bpe_equals_the_library_and_decodes(documents, texts):
         assert bytes(r["decoded"]) == (texts[r["doc_id"]] or "").encode()
 
 
+def test_rows_with_many_tokens_leave_in_small_batches():
+    texts = ["x" * 300_000, None, "", "y" * 400_000, "z" * 100_000, "w"]
+    batch = pa.RecordBatch.from_pydict({"doc_id": [*range(6)], "text": texts})
+    parts = [*bpe.token_batches(batch, lambda text: np.frombuffer((text or "").encode(), np.uint8).astype(np.int32),
+                                ["doc_id", "tokens"], "tokens")]
+    assert [part["doc_id"].to_pylist() for part in parts] == [[0, 1, 2, 3], [4, 5]]
+    assert [bytes(ids).decode() for part in parts for ids in part["tokens"].to_pylist()] == [t or "" for t in texts]
+
+
 def test_token_files_hold_what_the_library_encodes(spark, documents, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     files = token_files.write_token_files(documents, work_dir(spark, "test-tokens"), path)
