@@ -86,7 +86,7 @@ def _coder(path: str) -> tuple[KnownWords, list[bytes]]:
     tokens = [b""] * (max(ranks.values(), default=-1) + 1)
     for token, rank in ranks.items():
         tokens[rank] = token
-    return KnownWords(lambda words: (merge_word(word.encode(), ranks) for word in words)), tokens
+    return KnownWords(lambda word: merge_word(word.encode(), ranks)), tokens
 
 
 def _decoded(ids: np.ndarray, tokens: list[bytes]) -> bytes:

@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from cadenza.llm.tables import read_table
 from cadenza.llm.words import KnownWords
@@ -39,12 +40,16 @@ _NO_ID = np.iinfo(np.int64).min
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
     """Ids below 2 ** bits as consecutive fields of ``bits`` bits, lowest bit first."""
+    if bits in (8, 16, 32):
+        return ids.astype(f"<u{bits // 8}").tobytes()
     fields = np.unpackbits(ids.astype("<u4").view(np.uint8).reshape(-1, 4), axis=1, count=bits, bitorder="little")
     return np.packbits(fields, bitorder="little").tobytes()
 
 
 def unpack(data: bytes, bits: int, count: int) -> np.ndarray:
     """The first ``count`` ids of packed ``data`` as uint32."""
+    if bits in (8, 16, 32):
+        return np.frombuffer(data, f"<u{bits // 8}", count).astype("<u4")
     fields = np.unpackbits(np.frombuffer(data, np.uint8), count=count * bits, bitorder="little").reshape(count, bits)
     whole = np.packbits(fields, axis=1, bitorder="little")
     return np.pad(whole, ((0, 0), (0, 4 - whole.shape[1]))).view("<u4").ravel()
@@ -115,14 +120,19 @@ class TokenReader:
 
 @lru_cache(maxsize=1)
 def _encoder(path: str) -> tuple[KnownWords, int]:
-    """What encodes words as the tokenizers library does, and the size of the vocabulary; once per Python process."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    """What encodes words as the tokenizers library does, and the size of the vocabulary; once per Python process.
+
+    The library's model takes one word at a time, with a character for each
+    byte: printable ones stand for themselves, the others for those after U+00FF.
+    """
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
+    alphabet = {*ByteLevel.alphabet()}
+    others = iter(sorted(c for c in alphabet if ord(c) > 255))
+    characters = {byte: chr(byte) if chr(byte) in alphabet else next(others) for byte in range(256)}
+    tokenize = tokenizer.model.tokenize
 
-    def encode(words: list[str]) -> Iterator[list[int]]:
-        for start in range(0, len(words), 10_000):
-            yield from (x.ids for x in tokenizer.encode_batch_fast(words[start:start + 10_000], add_special_tokens=False))
+    def encode(word: str) -> list[int]:
+        return [token.id for token in tokenize(word.encode().decode("latin-1").translate(characters))]
 
     return KnownWords(encode), tokenizer.get_vocab_size()
 

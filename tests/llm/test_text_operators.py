@@ -14,6 +14,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -148,6 +149,19 @@ def test_bpe_equals_the_library_and_decodes(documents, texts):
         assert bytes(r["decoded"]) == (texts[r["doc_id"]] or "").encode()
 
 
+def test_frequent_words_are_encoded_once_however_many_rare_ones_pass():
+    encoded = []
+    known = words.KnownWords(lambda word: encoded.append(word) or [len(word)], 10)
+    for i in range(100):
+        assert known.encode(f"The word{chr(0x4e00 + i)} of").tolist() == [3, 6, 3]
+    assert encoded.count("The") == encoded.count(" of") == 1 and len(encoded) == 102
+
+
+@pytest.mark.parametrize("text", ["".join(map(chr, range(128))), " a  b \x1c c\t d' 'll don't  ", "x_y 1a ~\x00 \x0b\n\x7f "])
+def test_ascii_texts_split_like_all_others(text):
+    assert words.split_words(text) == regex.findall(words.PATTERN, text)
+
+
 def test_rows_with_many_tokens_leave_in_small_batches():
     texts = ["x" * 300_000, None, "", "y" * 400_000, "z" * 100_000, "w"]
     batch = pa.RecordBatch.from_pydict({"doc_id": [*range(6)], "text": texts})
