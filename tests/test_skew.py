@@ -8,9 +8,10 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from cadenza.operators.skew import frequent_keys, spread_join
+from cadenza.operators.skew import frequent_keys, spread_join, spread_join_by_slice
 from cadenza.plans import affinity, customers, sales
 from cadenza.plans.lines import customer_tracks
+from cadenza.plans.maintenance import _span_starts, sales_lines_fact
 from cadenza.sources.store import Store
 from tests.conftest import make_store
 
@@ -52,6 +53,34 @@ def test_spread_join_equals_a_plain_join_and_spreads_the_hot_key(spark, sort_mer
     assert plain.select(F.spark_partition_id()).distinct().count() == 1
 
 
+def test_a_join_by_slice_equals_a_plain_join_and_parts_the_slices(spark, sort_merge):
+    lines = lines_with_a_hit(spark)
+    tracks = spark.range(250).select(F.col("id").alias("track_id"), (F.col("id") * 2).alias("twice"))
+    joined = spread_join_by_slice(lines, tracks, "track_id", "line", frequent_keys(lines, "track_id", 0.05),
+                                  (F.col("line") % 3).cast("int"), 3, 4)
+    assert Counter(map(tuple, joined.select("line", "track_id", "twice").collect())) == Counter(
+        map(tuple, lines.join(tracks, "track_id", "left").select("line", "track_id", "twice").collect()))
+    tasks = joined.groupBy(F.spark_partition_id()).agg(F.countDistinct(F.col("line") % 3), F.count("*")).collect()
+    assert {t[1] for t in tasks} == {1} and len(tasks) == 12 and max(t[2] for t in tasks) < 1000
+
+
+def test_spans_of_months_hold_about_as_many_invoices_each(spark):
+    sizes = {"2020-01": 1, "2020-02": 1, "2020-03": 2, "2020-04": 4, "2020-05": 4, "2020-06": 4}
+    days = [(dt.datetime.fromisoformat(f"{m}-15"),) for m, n in sizes.items() for _ in range(n)] + [(None,)]
+    table = spark.createDataFrame(days, "invoice_date timestamp_ntz")
+    assert _span_starts(table, 4) == ["2020-04", "2020-05", "2020-06"]
+    assert _span_starts(table.limit(0), 4) == []
+
+
+def test_sales_lines_are_written_by_the_tasks_that_join_them(spark, data_dir, monkeypatch):
+    """Lines with all their names are not dealt out once more to be written by month."""
+    def refuse(*_):
+        raise AssertionError("a further shuffle of the whole lines")
+
+    monkeypatch.setattr(type(spark.range(0)), "repartitionByRange", refuse)
+    assert sales_lines_fact(spark, f"{data_dir}/sf0.001").count() > 0
+
+
 def test_a_large_account_is_one_row_per_track(spark):
     """One account with 2,000 invoices meets the shoppers with as many rows as it has tracks."""
     invoices = [{"invoice_id": i, "customer_id": 1 if i < 2000 else i,
