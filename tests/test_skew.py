@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections import Counter
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -102,6 +103,22 @@ def test_pair_analyses_read_the_lines_once(spark, data_dir):
         assert "invoice_line_id" not in plan and "known_genre" in plan
 
 
+@pytest.mark.parametrize("item", ["track_id", "album_id", "artist_id"])
+def test_more_pairs_are_added_up_by_more_tasks(spark, monkeypatch, item):
+    """1,800 pairs at 100 a task need 18 tasks, whatever number the session sets."""
+    monkeypatch.setattr(affinity, "PAIRS_PER_TASK", 100, raising=False)
+    ids = range(400)
+    store = make_store(spark, {
+        "track": [{"track_id": i, "album_id": i, "unit_price": Decimal(1)} for i in ids],
+        "album": [{"album_id": i, "artist_id": i} for i in ids], "artist": [{"artist_id": i} for i in ids],
+        "invoice_line": [{"invoice_line_id": i, "invoice_id": i // 10, "track_id": i, "quantity": 1} for i in ids]})
+    pairs = affinity._pairs_of(store, affinity.basket_tracks(store), item)
+    found = pairs.withColumn("task", F.spark_partition_id()).collect()
+    assert {(r.a, r.b, r.frequency) for r in found} == {
+        (a, b, 1) for a in ids for b in range(a + 1, a // 10 * 10 + 10)} and len(found) == 1800
+    assert len({r.task for r in found}) == 18
+
+
 def test_country_rankings_share_one_pass_over_the_lines(spark, data_dir):
     store = Store.from_path(spark, f"{data_dir}/sf0.001")
     alone = sales.top_genre_per_country(spark, store)
