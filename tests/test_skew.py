@@ -103,15 +103,21 @@ def test_pair_analyses_read_the_lines_once(spark, data_dir):
         assert "invoice_line_id" not in plan and "known_genre" in plan
 
 
+def baskets_of_ten(spark) -> Store:
+    """40 invoices with ten lines each, every line with a track, album and artist of its own."""
+    ids = range(400)
+    return make_store(spark, {
+        "track": [{"track_id": i, "album_id": i, "unit_price": Decimal(1)} for i in ids],
+        "album": [{"album_id": i, "artist_id": i} for i in ids], "artist": [{"artist_id": i} for i in ids],
+        "invoice_line": [{"invoice_line_id": i, "invoice_id": i // 10, "track_id": i, "quantity": 1} for i in ids]})
+
+
 @pytest.mark.parametrize("item", ["track_id", "album_id", "artist_id"])
 def test_more_pairs_are_added_up_by_more_tasks(spark, monkeypatch, item):
     """1,800 pairs at 100 a task need 18 tasks, whatever number the session sets."""
     monkeypatch.setattr(affinity, "PAIRS_PER_TASK", 100, raising=False)
     ids = range(400)
-    store = make_store(spark, {
-        "track": [{"track_id": i, "album_id": i, "unit_price": Decimal(1)} for i in ids],
-        "album": [{"album_id": i, "artist_id": i} for i in ids], "artist": [{"artist_id": i} for i in ids],
-        "invoice_line": [{"invoice_line_id": i, "invoice_id": i // 10, "track_id": i, "quantity": 1} for i in ids]})
+    store = baskets_of_ten(spark)
     pairs = affinity._pairs_of(store, affinity.basket_tracks(store), item)
     found = pairs.withColumn("task", F.spark_partition_id()).collect()
     assert {(r.a, r.b, r.frequency) for r in found} == {
@@ -119,6 +125,16 @@ def test_more_pairs_are_added_up_by_more_tasks(spark, monkeypatch, item):
     assert len({r.task for r in found}) == 18
 
 
+def test_more_pairs_of_artists_are_ranked_by_more_tasks(spark, monkeypatch):
+    """3,600 links in both directions at 100 a task, all links of an artist in one task."""
+    monkeypatch.setattr(affinity, "PAIRS_PER_TASK", 100, raising=False)
+    monkeypatch.setattr(affinity, "pagerank", lambda nodes, edges: edges.select(
+        F.col("src").alias("id"), F.spark_partition_id().alias("rank")))
+    found = affinity.artist_co_purchase_rank(spark, baskets_of_ten(spark)).collect()
+    tasks = {(r.artist_id, r["rank"]) for r in found}
+    assert len(found) == 3600 and len(tasks) == 400 and len({task for _, task in tasks}) > 30
+
+
 def test_country_rankings_share_one_pass_over_the_lines(spark, data_dir):
     store = Store.from_path(spark, f"{data_dir}/sf0.001")
     alone = sales.top_genre_per_country(spark, store)
